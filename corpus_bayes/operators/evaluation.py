@@ -130,3 +130,58 @@ def grouped_accuracy(predictions: DataFrame, key: Column, key_name: str, positiv
             "n_predicted_spam",
         )
     )
+
+
+# Largest absolute difference at which two log likelihoods count as equal.
+LIKELIHOOD_TOLERANCE = 1e-12
+
+
+def _component(name: str, a: DataFrame, b: DataFrame, keys: list[str], equal) -> DataFrame:
+    """``(component, n_compared, n_mismatched)``: keys present on either
+    side, and those missing on one side or failing ``equal``."""
+    joined = a.alias("a").join(b.alias("b"), keys, "full_outer")
+    both = F.col("_in_a") & F.col("_in_b")
+    return joined.agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count_if(~F.coalesce(both & equal, F.lit(False))).alias("n_mismatched"),
+    ).select(F.lit(name).alias("component"), "n_compared", "n_mismatched")
+
+
+def compare_models(model_a, model_b, metric_comparison: DataFrame) -> DataFrame:
+    """Part-by-part comparison of two models: vocabulary, class counts,
+    feature counts, priors (exact), likelihoods (within 1e-12) and metrics.
+    Feature ids are compared as numbers."""
+
+    def mark(df: DataFrame, side: str) -> DataFrame:
+        return df.withColumn(f"_in_{side}", F.lit(True))
+
+    def pair(a: DataFrame, b: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
+        return (
+            mark(a.withColumnRenamed(value, "_va"), "a"),
+            mark(b.withColumnRenamed(value, "_vb"), "b"),
+        )
+
+    parts = []
+    va, vb = pair(model_a.vocabulary.select("word", "feature_id"), model_b.vocabulary.select("word", "feature_id"), "feature_id")
+    parts.append(_component("vocabulary", va, vb, ["word"], F.col("_va") == F.col("_vb")))
+    ca, cb = pair(model_a.class_table().select("label", "n_docs"), model_b.class_table().select("label", "n_docs"), "n_docs")
+    parts.append(_component("class_counts", ca, cb, ["label"], F.col("_va") == F.col("_vb")))
+    fa, fb = pair(model_a.feature_counts.select("label", "feature_id", "n"), model_b.feature_counts.select("label", "feature_id", "n"), "n")
+    parts.append(_component("feature_counts", fa, fb, ["label", "feature_id"], F.col("_va") == F.col("_vb")))
+    pa, pb = pair(model_a.class_table().select("label", "log_prior"), model_b.class_table().select("label", "log_prior"), "log_prior")
+    parts.append(_component("priors", pa, pb, ["label"], F.col("_va") == F.col("_vb")))
+    la, lb = pair(model_a.likelihoods(), model_b.likelihoods(), "log_likelihood")
+    parts.append(
+        _component(
+            "likelihoods", la, lb, ["label", "feature_id"], F.abs(F.col("_va") - F.col("_vb")) < F.lit(LIKELIHOOD_TOLERANCE)
+        )
+    )
+    metrics = metric_comparison.agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count_if(~F.col("equal")).alias("n_mismatched"),
+    ).select(F.lit("metrics").alias("component"), "n_compared", "n_mismatched")
+    parts.append(metrics)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("equal", F.col("n_mismatched") == 0)

@@ -154,30 +154,37 @@ class NaiveBayesModel:
         docs: DataFrame,
         id_col: str = "msg_id",
         tokens_col: str = "tokens",
+        keep: tuple[str, ...] | list[str] = (),
         broadcast_limit: int | None = None,
     ) -> DataFrame:
-        """``(id, score_0, ..., score_{k-1})`` in class order, one row per
-        document of ``docs`` (which must have one row per id)."""
+        """``(id, *keep, score_0, ..., score_{k-1})`` in class order, one row
+        per document of ``docs`` (which must have one row per id; ``keep``
+        columns are carried along and must depend on the id only).
+
+        Tokens are exploded (an empty list gives one NULL word, so the
+        document survives), looked up in the per-word weight table with a
+        left join and summed per document. With a broadcast weight table no
+        row moves before the final sum, whose map-side partial aggregation
+        leaves about one row per document to shuffle. A weight table too big
+        to broadcast is joined by word after reducing tokens to
+        (document, word) counts."""
         k = len(self.classes)
         priors = [self.log_prior(c) for c in self.classes]
-        ids = docs.select(F.col(id_col).alias(id_col))
+        keys = [id_col, *keep]
         if self.vocabulary_size == 0:
-            return ids.select(id_col, *[F.lit(p).alias(f"score_{i}") for i, p in enumerate(priors)])
-        per_word = (
-            docs.select(F.col(id_col), F.explode(tokens_col).alias("word"))
-            .groupBy(id_col, "word")
-            .agg(F.count(F.lit(1)).alias("tf"))
-        )
+            return docs.select(*keys, *[F.lit(p).alias(f"score_{i}") for i, p in enumerate(priors)])
+        exploded = docs.select(*keys, F.explode_outer(tokens_col).alias("word"))
         weights = self.word_weights()
         if self._broadcast_ok(broadcast_limit):
-            weights = F.broadcast(weights)
-        sums = (
-            per_word.join(weights, "word")
-            .groupBy(id_col)
-            .agg(*[F.sum(F.col("tf") * F.col(f"w_{i}")).alias(f"_sum_{i}") for i in range(k)])
+            joined = exploded.join(F.broadcast(weights), "word", "left").withColumn("tf", F.lit(1))
+        else:
+            per_word = exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("tf"))
+            joined = per_word.join(weights, "word", "left")
+        sums = joined.groupBy(*keys).agg(
+            *[F.sum(F.col("tf") * F.col(f"w_{i}")).alias(f"_sum_{i}") for i in range(k)]
         )
-        return ids.join(sums, id_col, "left").select(
-            id_col,
+        return sums.select(
+            *keys,
             *[(F.lit(p) + F.coalesce(F.col(f"_sum_{i}"), F.lit(0.0))).alias(f"score_{i}") for i, p in enumerate(priors)],
         )
 
@@ -197,13 +204,20 @@ class NaiveBayesModel:
         cols = [F.col(f"score_{i}") for i in range(len(self.classes))]
         return cols[0] if len(cols) == 1 else F.greatest(*cols)
 
-    def predict(self, docs: DataFrame, id_col: str = "msg_id", tokens_col: str = "tokens", keep_scores: bool = False) -> DataFrame:
-        """``(id, prediction)``, plus the score columns when asked."""
-        scored = self.score(docs, id_col, tokens_col)
+    def predict(
+        self,
+        docs: DataFrame,
+        id_col: str = "msg_id",
+        tokens_col: str = "tokens",
+        keep: tuple[str, ...] | list[str] = (),
+        keep_scores: bool = False,
+    ) -> DataFrame:
+        """``(id, *keep, prediction)``, plus the score columns when asked."""
+        scored = self.score(docs, id_col, tokens_col, keep)
         out = scored.withColumn("prediction", self.prediction_expr())
         if keep_scores:
             return out
-        return out.select(id_col, "prediction")
+        return out.select(id_col, *keep, "prediction")
 
     def long_scores(self, scored: DataFrame, id_col: str = "msg_id") -> DataFrame:
         """Wide scores to ``(id, label, score)``."""
