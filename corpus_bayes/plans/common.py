@@ -85,3 +85,71 @@ def spam_model(
 def predictions(model: NaiveBayesModel, docs: DataFrame, keep: Iterable[str] = (), keep_scores: bool = False) -> DataFrame:
     """``(msg_id, label, *keep, prediction)`` for labelled documents."""
     return model.predict(docs, keep=["label", *keep], keep_scores=keep_scores)
+
+
+# DuckDB SQL shared by the reference queries below each job: messages
+# de-duplicated by msg_id, with the binary label and the token list
+# (characters other than ASCII letters, digits and ASCII whitespace deleted,
+# then case folded, then split at runs of whitespace).
+SQL_TOKENS = (
+    "regexp_extract_all(lower(regexp_replace(coalesce(text, ''), "
+    "'[^A-Za-z0-9\\t\\n\\x0B\\f\\r ]', '', 'g')), '[^\\t\\n\\x0B\\f\\r ]+')"
+)
+SQL_LABEL = "CASE WHEN raw_label IN ('spam', 'Spam', '1') THEN 1 ELSE 0 END"
+SQL_DOCS = f"""
+docs AS (
+  SELECT msg_id, any_value(dataset) AS dataset, any_value({SQL_LABEL}) AS label,
+         any_value({SQL_TOKENS}) AS tokens
+  FROM messages GROUP BY msg_id
+)"""
+# Training vocabulary (min frequency 3) and the dense model over it.
+SQL_SPAM_MODEL = SQL_DOCS + """,
+train_tok AS (
+  SELECT msg_id, label, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS pos
+  FROM docs WHERE dataset = 'train'
+),
+word_first AS (
+  SELECT word, count(*) AS frequency, min(msg_id) AS first_id FROM train_tok GROUP BY word
+),
+vocab AS (
+  SELECT w.word, w.frequency,
+         row_number() OVER (ORDER BY w.first_id, (SELECT min(t.pos) FROM train_tok t
+                                                   WHERE t.word = w.word AND t.msg_id = w.first_id)) - 1 AS feature_id
+  FROM word_first w WHERE w.frequency >= 3
+),
+classes AS (
+  SELECT label, count(*) AS n_docs FROM docs WHERE dataset = 'train' GROUP BY label
+),
+counts AS (
+  SELECT t.label, v.feature_id, count(*) AS n FROM train_tok t JOIN vocab v USING (word) GROUP BY ALL
+),
+totals AS (
+  SELECT c.label, c.n_docs, coalesce((SELECT sum(n) FROM counts k WHERE k.label = c.label), 0) AS n_tokens
+  FROM classes c
+),
+model AS (
+  SELECT t.label, v.feature_id, v.word, t.n_docs, coalesce(k.n, 0) AS n,
+         ln(t.n_docs / (SELECT sum(n_docs) FROM classes)) AS log_prior,
+         ln((coalesce(k.n, 0) + 1.0) / (t.n_tokens + (SELECT count(*) FROM vocab))) AS log_likelihood
+  FROM totals t CROSS JOIN vocab v LEFT JOIN counts k ON k.label = t.label AND k.feature_id = v.feature_id
+)"""
+# Scores of every message for every class, and test predictions.
+SQL_SPAM_SCORES = SQL_SPAM_MODEL + """,
+doc_tok AS (SELECT msg_id, unnest(tokens) AS word FROM docs),
+known AS (SELECT d.msg_id, v.feature_id FROM doc_tok d JOIN vocab v USING (word)),
+sums AS (
+  SELECT k.msg_id, m.label, sum(m.log_likelihood) AS s FROM known k JOIN model m USING (feature_id) GROUP BY ALL
+),
+scores AS (
+  SELECT d.msg_id, c.label,
+         (SELECT DISTINCT log_prior FROM model m WHERE m.label = c.label) + coalesce(s.s, 0) AS score
+  FROM docs d CROSS JOIN classes c LEFT JOIN sums s ON s.msg_id = d.msg_id AND s.label = c.label
+),
+best AS (SELECT msg_id, max(score) AS best FROM scores GROUP BY msg_id),
+predicted AS (
+  SELECT s.msg_id, min(s.label) AS prediction FROM scores s JOIN best b USING (msg_id)
+  WHERE s.score >= b.best - 1e-11 * greatest(1, abs(b.best)) GROUP BY s.msg_id
+),
+test_pred AS (
+  SELECT d.msg_id, d.label, p.prediction FROM docs d JOIN predicted p USING (msg_id) WHERE d.dataset = 'test'
+)"""

@@ -17,17 +17,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_bayes.session import path_exists
+
 PROGRESS = "_progress"
 
 
 def _done(spark: SparkSession, out: str) -> set[int]:
     path = os.path.join(out, PROGRESS)
-    try:
-        return {int(r["batch"]) for r in spark.read.parquet(path).select("batch").distinct().collect()}
-    except Exception as e:  # the folder or table does not exist yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return set()
-        raise
+    if not path_exists(spark, path):
+        return set()
+    return {int(r["batch"]) for r in spark.read.schema("batch bigint").parquet(path).distinct().collect()}
 
 
 def export_triplets(
