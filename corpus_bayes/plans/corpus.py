@@ -14,7 +14,17 @@ from corpus_bayes.functions.labels import binary_label
 from corpus_bayes.operators.corpus import dedupe_with_copies, hash_split
 from corpus_bayes.operators.features import flatten, term_counts, vectorize
 from corpus_bayes.operators.vocabulary import build_vocabulary, filter_rare_words, word_frequency
-from corpus_bayes.plans.common import TEST, TRAIN, messages, read_table, token_docs, unique_messages
+from corpus_bayes.plans.common import (
+    SQL_DOCS,
+    SQL_SPAM_MODEL,
+    SQL_TOKENS,
+    TEST,
+    TRAIN,
+    messages,
+    read_table,
+    token_docs,
+    unique_messages,
+)
 
 # Largest stop-word list accepted; the list is a parameter, not data.
 MAX_STOP_WORDS = 100_000
@@ -133,3 +143,69 @@ def vectorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the per-message vectors, back as matrix rows."""
     return flatten(vectorize_corpus(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; the tests compare each job with it.
+
+DEDUPE_MESSAGES_SQL = """
+SELECT msg_id, any_value(dataset) AS dataset, any_value(raw_label) AS raw_label, any_value(topic) AS topic,
+       any_value(sender) AS sender, any_value(text) AS text, any_value(sent_at) AS sent_at,
+       any_value(loaded_at) AS loaded_at, count(*) AS copies
+FROM messages GROUP BY msg_id
+"""
+
+EXTRACT_LABELS_SQL = """
+SELECT msg_id, any_value(CASE WHEN raw_label IN ('spam', 'Spam', '1') THEN 1 ELSE 0 END) AS label,
+       any_value(text) AS text
+FROM messages WHERE dataset IN ('train', 'test') GROUP BY msg_id
+"""
+
+LABEL_SPELLING_AUDIT_SQL = """
+WITH m AS (SELECT msg_id, any_value(dataset) AS dataset, any_value(raw_label) AS raw_label FROM messages GROUP BY msg_id)
+SELECT dataset, raw_label, CASE WHEN raw_label IN ('spam', 'Spam', '1') THEN 1 ELSE 0 END AS label, count(*) AS n
+FROM m GROUP BY dataset, raw_label
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT DISTINCT msg_id,
+       CASE WHEN ('0x' || substr(md5('42:' || msg_id::VARCHAR), 1, 8))::UBIGINT < 858993459
+            THEN 'test' ELSE 'train' END AS side
+FROM messages
+"""
+
+PREPROCESS_CORPUS_SQL = f"SELECT msg_id, any_value({SQL_TOKENS}) AS tokens FROM messages GROUP BY msg_id"
+
+LOWERCASE_CORPUS_SQL = """
+SELECT msg_id, any_value(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text
+FROM messages GROUP BY msg_id
+"""
+
+STRIP_SPECIAL_CHARS_SQL = """
+SELECT msg_id, any_value(regexp_replace(coalesce(text, ''), '[^A-Za-z0-9\\t\\n\\x0B\\f\\r ]', '', 'g')) AS text
+FROM messages GROUP BY msg_id
+"""
+
+TOKENIZE_CORPUS_SQL = """
+SELECT msg_id, any_value(regexp_extract_all(coalesce(text, ''), '[^\\t\\n\\x0B\\f\\r ]+')) AS tokens
+FROM messages GROUP BY msg_id
+"""
+
+WORD_FREQUENCY_SQL = (
+    "WITH " + SQL_DOCS + """
+SELECT word, count(*) AS frequency FROM (SELECT unnest(tokens) AS word FROM docs) GROUP BY word
+"""
+)
+
+BUILD_VOCABULARY_SQL = "WITH " + SQL_SPAM_MODEL + "\nSELECT word, feature_id, frequency FROM vocab"
+
+TERM_COUNTS_SQL = (
+    "WITH "
+    + SQL_SPAM_MODEL
+    + """
+SELECT d.msg_id, v.feature_id, count(*) AS tf
+FROM (SELECT msg_id, unnest(tokens) AS word FROM docs) d JOIN vocab v USING (word)
+GROUP BY ALL
+"""
+)

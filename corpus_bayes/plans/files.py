@@ -195,3 +195,54 @@ def split_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
         for side in ("train", "test")
     ]
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; the tests compare each job with it.
+# A line's cells: one more than its commas outside quoted stretches.
+_SQL_CLEAN = "regexp_replace(line, '\\r$', '')"
+_SQL_CELLS = f"""(length(regexp_replace(regexp_replace({_SQL_CLEAN}, '"[^"]*("|$)', '', 'g'), '[^,]', '', 'g')) + 1)"""
+
+READ_LABELED_CSV_SQL = f"""
+WITH l AS (SELECT file_name, line_no, {_SQL_CLEAN} AS clean, {_SQL_CELLS} AS n_cells FROM csv_lines WHERE line_no <> 1)
+SELECT file_name, line_no,
+       replace(regexp_extract(clean, '^((?:[^",]|"[^"]*(?:"|$))*),', 1), '"', '') AS raw_label,
+       replace(regexp_extract(clean, '^(?:[^",]|"[^"]*(?:"|$))*,(.*)$', 1), '"', '') AS text
+FROM l WHERE n_cells = 2
+"""
+
+VALIDATE_ROWS_SQL = f"""
+SELECT file_name, line_no, {_SQL_CELLS}::INTEGER AS n_cells, line
+FROM csv_lines WHERE line_no <> 1 AND {_SQL_CELLS} <> 2
+"""
+
+CORPUS_FILE_AUDIT_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line, landed_at, {_SQL_CELLS} AS n_cells,
+         lag(line) OVER (PARTITION BY file_name ORDER BY line_no) AS previous,
+         lag(line_no) OVER (PARTITION BY file_name ORDER BY line_no) AS previous_no
+  FROM csv_lines
+)
+SELECT file_name,
+       max(CASE WHEN line_no = 1 THEN regexp_replace(line, '\\r$', '') END) AS header,
+       bool_or(suffix(line, chr(13))) AS crlf,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE line_no <> 1 AND n_cells = 2) AS n_valid,
+       count(*) FILTER (WHERE line_no <> 1 AND n_cells <> 2) AS n_rejected,
+       count(*) FILTER (WHERE line_no <> 1 AND previous_no = line_no - 1 AND line = previous) AS n_repeated,
+       min(landed_at) AS landed_at
+FROM l GROUP BY file_name
+"""
+
+READ_FEATURES_LENIENT_SQL = """
+WITH l AS (
+  SELECT file_name, line_no,
+         regexp_extract(regexp_replace(line, '\\r$', ''),
+           '^[\\t\\n\\x0B\\f\\r ]*([+-]?[0-9]+)[\\t\\n\\x0B\\f\\r ]*[^\\t\\n\\x0B\\f\\r ][\\t\\n\\x0B\\f\\r ]*([+-]?[0-9]+)[\\t\\n\\x0B\\f\\r ]*[^\\t\\n\\x0B\\f\\r ][\\t\\n\\x0B\\f\\r ]*([+-]?[0-9]+)',
+           ['a', 'b', 'c']) AS m
+  FROM feature_lines WHERE line_no <> 1
+)
+SELECT file_name, line_no, m.a::BIGINT AS vectorIndex, m.b::BIGINT AS key, m.c::BIGINT AS value
+FROM l WHERE m.a <> ''
+"""

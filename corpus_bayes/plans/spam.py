@@ -17,7 +17,17 @@ from corpus_bayes.functions.labels import normalized_sender, utc_month
 from corpus_bayes.operators import evaluation as ev
 from corpus_bayes.operators.features import row_indexed, term_counts, triplets
 from corpus_bayes.operators.model import NaiveBayesModel, train, update
-from corpus_bayes.plans.common import INPUT, TEST, TRAIN, labelled_docs, predictions, spam_model, token_docs
+from corpus_bayes.plans.common import (
+    INPUT,
+    SQL_SPAM_MODEL,
+    SQL_SPAM_SCORES,
+    TEST,
+    TRAIN,
+    labelled_docs,
+    predictions,
+    spam_model,
+    token_docs,
+)
 from corpus_bayes.session import fresh_dir
 from corpus_bayes.sources.saved import write_features, write_vocabulary
 
@@ -277,3 +287,105 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     model_b, _ = spam_model(spark, data_dir, 5)
     a, b = _reports(spark, data_dir)
     return ev.compare_models(model_a, model_b, ev.compare_metrics(a, b))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return, with the dense model over every
+# (class, word) pair; the tests compare each job with it.
+
+CLASS_COUNTS_SQL = "WITH " + SQL_SPAM_MODEL + "\nSELECT label, n_docs FROM classes"
+CLASS_FEATURE_COUNTS_SQL = "WITH " + SQL_SPAM_MODEL + "\nSELECT label, feature_id, n FROM counts"
+CLASS_TOKEN_TOTALS_SQL = "WITH " + SQL_SPAM_MODEL + "\nSELECT label, n_tokens::BIGINT AS n_tokens FROM totals"
+CLASS_LOG_PRIORS_SQL = "WITH " + SQL_SPAM_MODEL + "\nSELECT DISTINCT label, log_prior FROM model"
+FEATURE_LOG_LIKELIHOODS_SQL = "WITH " + SQL_SPAM_MODEL + "\nSELECT label, feature_id, log_likelihood FROM model"
+TRAIN_MODEL_SQL = (
+    "WITH " + SQL_SPAM_MODEL + "\nSELECT label, feature_id, word, n_docs, n, log_prior, log_likelihood FROM model"
+)
+MODEL_SUMMARY_SQL = (
+    "WITH "
+    + SQL_SPAM_MODEL
+    + """
+SELECT t.label, t.n_docs, t.n_tokens::BIGINT AS n_tokens, ln(t.n_docs / (SELECT sum(n_docs) FROM classes)) AS log_prior,
+       (SELECT count(*) FROM vocab) AS vocabulary_size
+FROM totals t
+"""
+)
+SCORE_CLASSES_SQL = "WITH " + SQL_SPAM_SCORES + "\nSELECT msg_id, label, score FROM scores"
+PREDICT_BATCH_SQL = "WITH " + SQL_SPAM_SCORES + "\nSELECT msg_id, label, prediction FROM test_pred"
+CONFUSION_MATRIX_SQL = "WITH " + SQL_SPAM_SCORES + "\nSELECT label, prediction, count(*) AS n FROM test_pred GROUP BY ALL"
+
+# Metrics with class 1 as positive, from the test predictions.
+_SPAM_COUNTS = """,
+counts_1 AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE label = prediction) AS correct,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE prediction = 1) AS predicted, count(*) FILTER (WHERE label = 1) AS actual
+  FROM test_pred
+),
+metrics_1 AS (
+  SELECT 1 AS positive_class,
+         CASE WHEN total = 0 THEN 'NaN'::DOUBLE ELSE correct::DOUBLE / total END AS accuracy,
+         CASE WHEN predicted = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / predicted END AS precision,
+         CASE WHEN actual = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / actual END AS recall
+  FROM counts_1
+)"""
+_F1 = (
+    "CASE WHEN isnan(precision) OR isnan(recall) OR precision + recall = 0 THEN 'NaN'::DOUBLE "
+    "ELSE 2.0 * precision * recall / (precision + recall) END"
+)
+EVALUATE_MODEL_SQL = (
+    "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + f"\nSELECT positive_class, accuracy, precision, recall, {_F1} AS f1 FROM metrics_1"
+)
+EVAL_ACCURACY_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + "\nSELECT accuracy FROM metrics_1"
+EVAL_PRECISION_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + "\nSELECT precision FROM metrics_1"
+EVAL_RECALL_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + "\nSELECT recall FROM metrics_1"
+EVAL_F1_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + f"\nSELECT {_F1} AS f1 FROM metrics_1"
+
+TRAIN_AND_EVALUATE_SQL = (
+    "WITH "
+    + SQL_SPAM_SCORES
+    + """,
+per_class AS (
+  SELECT c.positive_class,
+         (SELECT count(*) FROM test_pred) AS total,
+         (SELECT count(*) FROM test_pred WHERE label = prediction) AS correct,
+         (SELECT count(*) FROM test_pred WHERE label = c.positive_class AND prediction = c.positive_class) AS tp,
+         (SELECT count(*) FROM test_pred WHERE prediction = c.positive_class) AS predicted,
+         (SELECT count(*) FROM test_pred WHERE label = c.positive_class) AS actual
+  FROM (SELECT DISTINCT label AS positive_class FROM test_pred) c
+),
+m AS (
+  SELECT positive_class, correct::DOUBLE / total AS accuracy,
+         CASE WHEN predicted = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / predicted END AS precision,
+         CASE WHEN actual = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / actual END AS recall
+  FROM per_class
+)
+"""
+    + f"SELECT positive_class, accuracy, precision, recall, {_F1} AS f1 FROM m"
+)
+
+_GROUPED = """
+SELECT {key} AS {name}, count(*) AS n, count(*) FILTER (WHERE p.label = p.prediction) AS n_correct,
+       count(*) FILTER (WHERE p.label = p.prediction)::DOUBLE / count(*) AS accuracy,
+       count(*) FILTER (WHERE p.label = 1) AS n_spam, count(*) FILTER (WHERE p.prediction = 1) AS n_predicted_spam
+FROM test_pred p JOIN (SELECT msg_id, any_value(sender) AS sender, any_value(sent_at) AS sent_at FROM messages GROUP BY msg_id) m
+  USING (msg_id)
+GROUP BY 1
+"""
+EVALUATE_BY_SENDER_SQL = "WITH " + SQL_SPAM_SCORES + _GROUPED.format(
+    key="translate(trim(m.sender, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')", name="sender"
+)
+EVALUATE_BY_MONTH_SQL = "WITH " + SQL_SPAM_SCORES + _GROUPED.format(
+    key="strftime(timezone('UTC', m.sent_at), '%Y-%m')", name="month"
+)
+LABEL_INPUT_MESSAGES_SQL = (
+    "WITH "
+    + SQL_SPAM_SCORES
+    + """
+SELECT s.msg_id, max(s.score) FILTER (WHERE s.label = 0) AS score_0, max(s.score) FILTER (WHERE s.label = 1) AS score_1,
+       any_value(p.prediction) AS prediction
+FROM scores s JOIN predicted p USING (msg_id) JOIN docs d USING (msg_id)
+WHERE d.dataset = 'input' GROUP BY s.msg_id
+"""
+)

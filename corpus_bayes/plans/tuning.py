@@ -17,7 +17,7 @@ from corpus_bayes.functions.labels import seeded_hash32, utc_month
 from corpus_bayes.operators import evaluation as ev
 from corpus_bayes.operators.corpus import hash_fold
 from corpus_bayes.operators.model import NaiveBayesModel, train, with_alpha
-from corpus_bayes.plans.common import TEST, TRAIN, labelled_docs, predictions
+from corpus_bayes.plans.common import SQL_TOKENS, TEST, TRAIN, labelled_docs, predictions
 
 SECOND_QUARTER = "2026-04-01 00:00:00"
 METRIC_FIELDS = [
@@ -188,3 +188,21 @@ def vocabulary_drift(spark: SparkSession, data_dir: str, min_frequency: int = 3)
         "frequency_late",
         F.when(in_early & in_late, "both").when(in_early, "early_only").otherwise("late_only").alias("status"),
     )
+
+
+# Reference SQL (DuckDB) for the drift job; the tests compare the job with it.
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH d AS (
+  SELECT msg_id, any_value(loaded_at) < TIMESTAMPTZ '2026-04-01 00:00:00+00' AS early, any_value({SQL_TOKENS}) AS tokens
+  FROM messages WHERE dataset = 'train' GROUP BY msg_id
+),
+c AS (
+  SELECT word, count(*) FILTER (WHERE early) AS frequency_early, count(*) FILTER (WHERE NOT early) AS frequency_late
+  FROM (SELECT early, unnest(tokens) AS word FROM d) GROUP BY word
+)
+SELECT word, frequency_early, frequency_late,
+       CASE WHEN frequency_early >= 3 AND frequency_late >= 3 THEN 'both'
+            WHEN frequency_early >= 3 THEN 'early_only' ELSE 'late_only' END AS status
+FROM c WHERE frequency_early >= 3 OR frequency_late >= 3
+"""
