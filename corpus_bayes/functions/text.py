@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 # The six ASCII whitespace characters: tab, LF, VT, FF, CR and space.
 WHITESPACE_CLASS = "\\t\\n\\x0B\\f\\r "
 
-# Everything that survives cleaning: ASCII letters, digits and whitespace.
-KEEP_PATTERN = "[^A-Za-z0-9" + WHITESPACE_CLASS + "]"
+# A run of characters that cleaning deletes: anything but ASCII letters,
+# digits and whitespace (deleting a run at once is cheaper than one by one).
+KEEP_PATTERN = "[^A-Za-z0-9" + WHITESPACE_CLASS + "]+"
 
 # A word is a maximal run of non-whitespace characters.
 WORD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"

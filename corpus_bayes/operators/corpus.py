@@ -21,18 +21,19 @@ _PREFIX_DIGITS = 4
 
 def dedupe(df: DataFrame, key: str = "msg_id") -> DataFrame:
     """One row per ``key``. Rows sharing a key must be identical copies in
-    the selected columns, so whichever copy survives is right."""
-    return df.dropDuplicates([key])
+    the selected columns.
+
+    The rows are hash-partitioned by ``key`` once and then de-duplicated on
+    all columns with a hash aggregate, which needs no further exchange; the
+    result stays partitioned by ``key``, so later per-document aggregations
+    (by key and word, by key and class) run without another shuffle."""
+    return df.repartition(key).distinct()
 
 
 def dedupe_with_copies(df: DataFrame, key: str = "msg_id") -> DataFrame:
     """One row per ``key`` with every column unchanged plus ``copies``, the
     number of input rows carrying that key."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(
-        *[F.first(c).alias(c) for c in others],
-        F.count(F.lit(1)).alias("copies"),
-    ).select(key, *others, "copies")
+    return df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def with_binary_label(

@@ -23,36 +23,40 @@ def class_word_stats(
     """``(label, word, n, first_id, first_pos)`` over documents with one row each.
 
     ``n`` counts occurrences; the row with ``word`` NULL holds the number of
-    documents of the class. Map-side partial aggregation absorbs hot words
-    and hot labels before the shuffle."""
+    documents of the class. Two hash aggregations, no sort: first per
+    (document, word), which needs no exchange when ``docs`` is partitioned
+    by id and collapses repeats inside a document, then per (class, word),
+    where each document appears once per word, so the first position is the
+    one of the smallest id (``min_by``)."""
     marked = F.concat(F.col(tokens_col), F.array(F.lit(None).cast("string")))
     exploded = docs.select(
-        F.col(id_col).alias("_id"),
+        F.col(id_col),
         F.col(label_col).alias("label"),
         F.posexplode(marked).alias("pos", "word"),
     )
-    return exploded.groupBy("label", "word").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(F.col("_id").alias("id"), F.col("pos"))).alias("first"),
-    ).select(
-        "label",
-        "word",
-        "n",
-        F.col("first.id").alias("first_id"),
-        F.col("first.pos").alias("first_pos"),
+    per_doc = exploded.groupBy(id_col, "label", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("pos")
+    )
+    return per_doc.groupBy("label", "word").agg(
+        F.sum("n").alias("n"),
+        F.min(id_col).alias("first_id"),
+        F.min_by("pos", id_col).alias("first_pos"),
     )
 
 
 def word_stats(stats: DataFrame) -> DataFrame:
-    """``(word, frequency, first_id, first_pos)`` from :func:`class_word_stats`."""
+    """``(word, frequency, first_id, first_pos)`` from :func:`class_word_stats`.
+
+    A document has one class, so among a word's classes the smallest
+    ``first_id`` is unique and ``min_by`` picks its position."""
     return (
         stats.filter(F.col("word").isNotNull())
         .groupBy("word")
         .agg(
             F.sum("n").alias("frequency"),
-            F.min(F.struct("first_id", "first_pos")).alias("first"),
+            F.min("first_id").alias("first_id"),
+            F.min_by("first_pos", "first_id").alias("first_pos"),
         )
-        .select("word", "frequency", F.col("first.first_id").alias("first_id"), F.col("first.first_pos").alias("first_pos"))
     )
 
 
@@ -96,12 +100,16 @@ def build_vocabulary(
     rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Vocabulary of ``docs`` (one row per document) without class labels."""
-    exploded = docs.select(F.col(id_col).alias("_id"), F.posexplode(tokens_col).alias("pos", "word"))
+    exploded = docs.select(F.col(id_col), F.posexplode(tokens_col).alias("pos", "word"))
+    per_doc = exploded.groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("pos"))
     words = (
-        exploded.groupBy("word")
-        .agg(F.count(F.lit(1)).alias("frequency"), F.min(F.struct(F.col("_id").alias("first_id"), F.col("pos").alias("first_pos"))).alias("first"))
+        per_doc.groupBy("word")
+        .agg(
+            F.sum("n").alias("frequency"),
+            F.min(id_col).alias("first_id"),
+            F.min_by("pos", id_col).alias("first_pos"),
+        )
         .filter(F.col("frequency") >= min_frequency)
-        .select("word", "frequency", "first.first_id", "first.first_pos")
     )
     return number_by_first_appearance(words, rows_per_bucket)
 

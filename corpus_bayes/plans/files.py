@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +102,7 @@ def merge_corpus_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     left out; fail when no file is readable."""
     lines = _lines(spark, data_dir, "csv_lines").select("file_name", "line_no", "line")
     merged, columns, failures = merge_files(lines, CORPUS_FILE_COLUMNS)
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     for r in failures.orderBy("file_name").limit(1000).collect():
         log.warning("landed file %s skipped: %s", r["file_name"], r["reason"])
     out = output_dir or fresh_dir(spark, "merged")
@@ -148,8 +150,8 @@ def write_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def write_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write training triplets, then append test triplets with ids offset by
     the number of training messages; read the file back."""
-    train_docs = labelled_docs(spark, data_dir, [TRAIN])
-    test_docs = labelled_docs(spark, data_dir, [TEST])
+    train_docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
+    test_docs = labelled_docs(spark, data_dir, [TEST]).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = _training_vocabulary(spark, data_dir, train_docs)
     out = output_dir or fresh_dir(spark, "features")
     train_index = row_indexed(train_docs)
@@ -165,7 +167,7 @@ def export_features(
     """Vectorise the training messages with the training vocabulary straight
     into a triplet CSV folder, batch by batch with continuous ids; a rerun
     resumes after the last committed batch. Gives the exported rows."""
-    docs = labelled_docs(spark, data_dir, [TRAIN])
+    docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = _training_vocabulary(spark, data_dir, docs)
     out = output_dir or fresh_dir(spark, "export")
     export_triplets(triplets(term_counts(docs, vocab), row_indexed(docs)), out, batch_size)
@@ -186,7 +188,7 @@ def split_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Split the training messages into exactly sized, repeatable train and
     test parts and write each as a headed CSV folder."""
     train_msgs = unique_messages(spark, data_dir, MESSAGE_COLUMNS[1:], [TRAIN])
-    sided = exact_split(train_msgs, "msg_id", 0.2, 42)
+    sided = exact_split(train_msgs.persist(StorageLevel.MEMORY_AND_DISK), "msg_id", 0.2, 42)
     out = output_dir or fresh_dir(spark, "split")
     for side in ("train", "test"):
         write_csv(sided.filter(F.col("side") == side).drop("side"), os.path.join(out, side))

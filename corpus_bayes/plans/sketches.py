@@ -9,6 +9,7 @@ any error bound; only words above the reporting threshold leave the job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +34,13 @@ def approx_word_frequency(
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
-    total = counts.agg(F.sum("frequency").alias("t"))
-    cut = (support + floor) / 2.0
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("frequency") >= F.lit(cut) * F.col("t"))
-        .select("word", F.col("frequency").cast("double").alias("frequency"))
+    # The per-word table is kept so the total (one number on the driver) and
+    # the filter read it without counting the tokens twice.
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    total = counts.agg(F.coalesce(F.sum("frequency"), F.lit(0)).alias("t")).first()["t"]
+    cut = (support + floor) / 2.0 * total
+    return counts.filter(F.col("frequency") >= F.lit(cut)).select(
+        "word", F.col("frequency").cast("double").alias("frequency")
     )
 
 

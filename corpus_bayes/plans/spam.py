@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,8 +157,9 @@ def train_and_evaluate(
     """Train on the training messages, save the vocabulary and both feature
     sets as CSV folders, and report test metrics once per class present in
     the test set taken as positive."""
-    model, train_docs = spam_model(spark, data_dir, min_frequency, alpha)
-    test_docs = _test_docs(spark, data_dir)
+    train_docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
+    test_docs = _test_docs(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    model = train(train_docs, min_frequency=min_frequency, alpha=alpha)
     out = output_dir or fresh_dir(spark, "train-and-evaluate")
     write_vocabulary(model.vocabulary, os.path.join(out, "vocabulary"))
     for name, docs in (("features-train", train_docs), ("features-test", test_docs)):
@@ -269,23 +271,28 @@ def update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return NaiveBayesModel.load(spark, os.path.join(root, "v2")).model_table()
 
 
-def _reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    a = train_and_evaluate(spark, data_dir, min_frequency=3)
-    b = train_and_evaluate(spark, data_dir, min_frequency=5)
-    return a, b
+def _two_models(spark: SparkSession, data_dir: str):
+    """Models with minimum frequencies 3 and 5 from one persisted copy of the
+    tokenised training and test messages, and their per-class reports."""
+    train_docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
+    test_docs = labelled_docs(spark, data_dir, [TEST]).persist(StorageLevel.MEMORY_AND_DISK)
+    models = [train(train_docs, min_frequency=mf) for mf in (3, 5)]
+    reports = [
+        ev.per_class_report(ev.confusion_matrix(predictions(m, test_docs))).persist(StorageLevel.MEMORY_AND_DISK)
+        for m in models
+    ]
+    return models, reports
 
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric-by-metric comparison of reports with minimum frequencies 3 and 5."""
-    a, b = _reports(spark, data_dir)
+    _, (a, b) = _two_models(spark, data_dir)
     return ev.compare_metrics(a, b)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part-by-part comparison of models with minimum frequencies 3 and 5."""
-    model_a, _ = spam_model(spark, data_dir, 3)
-    model_b, _ = spam_model(spark, data_dir, 5)
-    a, b = _reports(spark, data_dir)
+    (model_a, model_b), (a, b) = _two_models(spark, data_dir)
     return ev.compare_models(model_a, model_b, ev.compare_metrics(a, b))
 
 

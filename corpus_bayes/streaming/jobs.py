@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from corpus_bayes.functions.labels import binary_label
 from corpus_bayes.functions.text import preprocess_tokens
 from corpus_bayes.operators.model import NaiveBayesModel, model_from_stats
-from corpus_bayes.operators.vocabulary import vocabulary_from_stats
+from corpus_bayes.operators.vocabulary import class_word_stats, vocabulary_from_stats
 from corpus_bayes.sources import dialect
 from corpus_bayes.streaming.common import (
     CSV_LINE_SCHEMA,
@@ -300,19 +300,14 @@ def online_spam_filter(
         train_docs = batch.filter(F.col("dataset") == "train").select(
             "msg_id", binary_label("raw_label").alias("label"), preprocess_tokens("text").alias("tokens")
         )
-        marked = F.concat(F.col("tokens"), F.array(F.lit(None).cast("string")))
-        new_stats = train_docs.select("msg_id", "label", F.posexplode(marked).alias("pos", "word")).groupBy("label", "word").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.struct(F.col("msg_id").alias("first_id"), F.col("pos").alias("first_pos"))).alias("_first"),
-        ).select("label", "word", "n", "_first.first_id", "_first.first_pos")
+        new_stats = class_word_stats(train_docs)
         earlier = read_batches(spark, versions, STATS_SCHEMA).filter(F.col("batch_id") < batch_id)
         last = earlier.agg(F.max("batch_id")).first()[0]
         previous = earlier.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
         stats = (
             previous.unionByName(new_stats)
             .groupBy("label", "word")
-            .agg(F.sum("n").alias("n"), F.min(F.struct("first_id", "first_pos")).alias("_first"))
-            .select("label", "word", "n", "_first.first_id", "_first.first_pos")
+            .agg(F.sum("n").alias("n"), F.min("first_id").alias("first_id"), F.min_by("first_pos", "first_id").alias("first_pos"))
         )
         write_batch(stats, versions, batch_id)
         current = read_batches(spark, versions, STATS_SCHEMA).filter(F.col("batch_id") == batch_id).drop("batch_id")
