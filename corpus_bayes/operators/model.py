@@ -245,6 +245,14 @@ class NaiveBayesModel:
         )
         return shifted.select(id_col, F.inline(entries))
 
+    def predict_text(self, docs: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
+        """``(id, prediction)`` from raw text, cleaned and tokenised with the
+        model's own rules and stop words."""
+        from corpus_bayes.functions.text import preprocess_tokens
+
+        tokens = docs.select(id_col, preprocess_tokens(text_col, self.stop_words).alias("tokens"))
+        return self.predict(tokens, id_col=id_col)
+
     # ------------------------------------------------------------ lifecycle
     def unpersist(self) -> None:
         self.vocabulary.unpersist()

@@ -24,7 +24,7 @@ from corpus_bayes.plans.common import TEST, TRAIN, labelled_docs, read_table, un
 from corpus_bayes.session import fresh_dir
 from corpus_bayes.sources import dialect, saved
 from corpus_bayes.sources.export import export_triplets, read_export
-from corpus_bayes.sources.standard_csv import merge_files, read_csv, write_csv
+from corpus_bayes.sources.standard_csv import merge_files, read_csv, read_csv_folders, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -199,6 +199,16 @@ def split_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return parts[0].unionByName(parts[1])
 
 
+
+def merge_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the training messages into train and test CSV folders, then
+    merge the folders (plus one that does not exist, which is skipped) back
+    into one table aligned by column name, every column read as a string."""
+    out = output_dir or fresh_dir(spark, "split-merge")
+    split_corpus(spark, data_dir, out)
+    parts = [os.path.join(out, side) for side in ("train", "test", "validation")]
+    return read_csv_folders(spark, parts)
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the jobs above return; the tests compare each job with it.

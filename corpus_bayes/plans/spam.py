@@ -28,6 +28,7 @@ from corpus_bayes.plans.common import (
     predictions,
     spam_model,
     token_docs,
+    unique_messages,
 )
 from corpus_bayes.session import fresh_dir
 from corpus_bayes.sources.saved import write_features, write_vocabulary
@@ -296,6 +297,43 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.compare_models(model_a, model_b, ev.compare_metrics(a, b))
 
 
+
+def predict_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the raw text of every message with the stored spam model: the
+    model carries its cleaning rules (stop words) and vocabulary, so only
+    text goes in."""
+    model, _ = spam_model(spark, data_dir)
+    stored = _stored_model(spark, model, "spam-model")
+    model.unpersist()
+    texts = unique_messages(spark, data_dir, ["text"])
+    return stored.predict_text(texts)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """How well the model's spam probabilities match reality: test messages
+    grouped into equal-width bins of predicted spam probability, with the
+    mean predicted probability and the observed share of spam per bin."""
+    model, _ = spam_model(spark, data_dir)
+    docs = _test_docs(spark, data_dir)
+    scored = model.score(docs, keep=["label"])
+    probs = model.probabilities(scored.drop("label")).filter(F.col("label") == 1).select(
+        "msg_id", F.col("probability").alias("p_spam")
+    )
+    joined = scored.select("msg_id", "label").join(probs, "msg_id")
+    b = F.least(F.floor(F.col("p_spam") * bins), F.lit(bins - 1)).cast("int")
+    return joined.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("p_spam").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("spam_share"),
+    ).select(
+        "bin",
+        (F.col("bin") / F.lit(bins)).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(bins)).alias("upper"),
+        "n",
+        "mean_probability",
+        "spam_share",
+    )
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the jobs above return, with the dense model over every
