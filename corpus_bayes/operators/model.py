@@ -315,6 +315,11 @@ def _classes_from_stats(stats: DataFrame, counts: DataFrame) -> list[ClassStats]
 
 
 def _vocabulary_measure(vocab: DataFrame) -> tuple[int, int]:
+    """Size and total word length of a vocabulary; taken from the numbering
+    step when it measured them, otherwise counted."""
+    known = getattr(vocab, "vocabulary_size", None), getattr(vocab, "vocabulary_bytes", None)
+    if known[0] is not None and known[1] is not None:
+        return int(known[0]), int(known[1])
     r = vocab.agg(F.count(F.lit(1)).alias("v"), F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("b")).first()
     return int(r["v"]), int(r["b"])
 
@@ -375,7 +380,6 @@ def train(
         model = model_from_stats(
             stats, vocab, docs.schema[label_col].dataType, alpha, min_frequency, stop_words
         )
-        model.feature_counts.count()
     finally:
         stats.unpersist()
     return model

@@ -74,14 +74,23 @@ def number_by_first_appearance(words: DataFrame, rows_per_bucket: int = 2_000_00
     of first occurrence (document id, then position).
 
     ``words`` has ``word, frequency, first_id, first_pos``; it is persisted
-    while numbering and the result is persisted and materialised."""
+    while numbering and the result is persisted and materialised. The
+    vocabulary's size and total word length are measured in the same pass
+    and kept on the result as ``vocabulary_size`` and ``vocabulary_bytes``
+    attributes (used for broadcast decisions)."""
     words = words.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered = dense_index(words, ["first_id", "first_pos"], "feature_id", rows_per_bucket=rows_per_bucket)
+        measure = words.agg(
+            F.count(F.lit(1)).alias("v"), F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("b")
+        ).first()
+        n, n_bytes = int(measure["v"]), int(measure["b"])
+        numbered = dense_index(words, ["first_id", "first_pos"], "feature_id", rows_per_bucket=rows_per_bucket, n_rows=n)
         vocab = numbered.select("word", "feature_id", "frequency").persist(StorageLevel.MEMORY_AND_DISK)
         vocab.count()
     finally:
         words.unpersist()
+    vocab.vocabulary_size = n
+    vocab.vocabulary_bytes = n_bytes
     return vocab
 
 

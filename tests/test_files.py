@@ -162,3 +162,14 @@ def test_export_resumes_without_repeats(spark, scratch):
     export_triplets(rows, out, batch_size=10, batches_per_job=3)
     back = sorted(tuple(r) for r in read_export(spark, out).collect())
     assert back == sorted(tuple(r) for r in rows.collect())
+
+
+def test_merge_block_scan_matches_single_block(spark):
+    from corpus_bayes.sources.standard_csv import _resolve
+
+    body = ["label,text", 'a,"x', "y", 'z"', "b,c", "", 'd,"e""', 'f"', "g,h", 'i,"j', '"', "k,l"]
+    lines = _lines(spark, {"a.csv": body * 3})
+    whole = sorted(tuple(r) for r in _resolve(lines).select("line_no", "in_before", "in_after", "record").collect())
+    for size in (1, 2, 3, 5):
+        small = sorted(tuple(r) for r in _resolve(lines, size).select("line_no", "in_before", "in_after", "record").collect())
+        assert small == whole

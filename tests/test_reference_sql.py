@@ -80,9 +80,11 @@ def _keyed(rows, columns, keys):
     return out
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def data(request, test_data_root):
     path = os.path.join(test_data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
