@@ -184,9 +184,11 @@ def read_features_strict(lines: DataFrame, report: bool = True) -> DataFrame:
     )
     extent = good.groupBy("file_name").agg(F.max("vectorIndex").alias("_max"))
     chunk = F.lit(_RANGE_CHUNK).cast("bigint")
+    # Chunk starts are spread over tasks before each chunk is expanded, so a
+    # file with a huge id range is enumerated by many tasks.
     starts = extent.select(
         "file_name", "_max", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_max"), chunk)).alias("_start")
-    )
+    ).repartition("file_name", "_start")
     ids = starts.select(
         "file_name",
         F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + chunk - 1, F.col("_max")))).alias("vectorIndex"),
