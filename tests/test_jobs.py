@@ -259,3 +259,43 @@ def test_probability_calibration_counts_all_test_messages(spark, small_dir):
     n_test = common.unique_messages(spark, small_dir, [], ["test"]).count()
     assert sum(r["n"] for r in rows) == n_test
     assert all(0 <= r["mean_probability"] <= 1 and r["lower"] <= r["mean_probability"] <= r["upper"] + 1e-12 for r in rows)
+
+
+def _loop_metrics(model, test_docs):
+    from corpus_bayes.operators import evaluation as ev
+
+    r = ev.binary_metrics(ev.confusion_matrix(model.predict(test_docs, keep=["label"])), 1).first()
+    return r["accuracy"], r["precision"], r["recall"], r["f1"]
+
+
+def _same_metrics(a, b):
+    return all((x is None and y is None) or (x == y) or (math.isnan(x) and math.isnan(y)) for x, y in zip(a, b))
+
+
+def test_sweeps_equal_separate_trainings(spark, small_dir):
+    """The one-plan sweeps give what training each variant on its own gives."""
+    from corpus_bayes.functions.labels import utc_month
+    from corpus_bayes.operators.corpus import hash_fold
+    from corpus_bayes.operators.model import train
+
+    docs = common.labelled_docs(spark, small_dir, ["train"]).withColumn("fold", hash_fold("msg_id", 5, 42))
+    for r in tuning.cross_validate(spark, small_dir).collect():
+        model = train(docs.filter(F.col("fold") != r["fold"]))
+        assert model.vocabulary_size == r["vocabulary_size"] and model.n_docs == r["n_train"]
+        got = (r["accuracy"], r["precision"], r["recall"], r["f1"])
+        assert _same_metrics(got, _loop_metrics(model, docs.filter(F.col("fold") == r["fold"])))
+    test = common.labelled_docs(spark, small_dir, ["test"])
+    for r in tuning.tune_min_frequency(spark, small_dir).collect():
+        model = train(docs, min_frequency=r["min_frequency"])
+        assert model.vocabulary_size == r["vocabulary_size"]
+        assert _same_metrics((r["accuracy"], r["precision"], r["recall"], r["f1"]), _loop_metrics(model, test))
+    dated = common.labelled_docs(spark, small_dir, ["train", "test"], ["sent_at"]).filter(F.col("sent_at").isNotNull())
+    dated = dated.withColumn("month", utc_month("sent_at"))
+    for r in tuning.rolling_backtest(spark, small_dir).collect():
+        part = dated.filter((F.col("dataset") == "train") & (F.col("month") < r["month"]))
+        assert part.count() == r["n_train"]
+        if r["n_train"] == 0:
+            continue
+        model = train(part)
+        m = _loop_metrics(model, dated.filter((F.col("dataset") == "test") & (F.col("month") == r["month"])))
+        assert _same_metrics((r["accuracy"], r["f1"]), (m[0], m[3]))
