@@ -102,8 +102,9 @@ docs AS (
          any_value({SQL_TOKENS}) AS tokens
   FROM messages GROUP BY msg_id
 )"""
-# Training vocabulary (min frequency 3) and the dense model over it.
-SQL_SPAM_MODEL = SQL_DOCS + """,
+# Training vocabulary (min frequency 3) and the dense model over it, from
+# a ``docs`` relation of (msg_id, dataset, label, tokens).
+SQL_MODEL_CTES = """,
 train_tok AS (
   SELECT msg_id, label, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS pos
   FROM docs WHERE dataset = 'train'
@@ -133,8 +134,9 @@ model AS (
          ln((coalesce(k.n, 0) + 1.0) / (t.n_tokens + (SELECT count(*) FROM vocab))) AS log_likelihood
   FROM totals t CROSS JOIN vocab v LEFT JOIN counts k ON k.label = t.label AND k.feature_id = v.feature_id
 )"""
+SQL_SPAM_MODEL = SQL_DOCS + SQL_MODEL_CTES
 # Scores of every message for every class, and test predictions.
-SQL_SPAM_SCORES = SQL_SPAM_MODEL + """,
+SQL_SCORE_CTES = """,
 doc_tok AS (SELECT msg_id, unnest(tokens) AS word FROM docs),
 known AS (SELECT d.msg_id, v.feature_id FROM doc_tok d JOIN vocab v USING (word)),
 sums AS (
@@ -153,3 +155,27 @@ predicted AS (
 test_pred AS (
   SELECT d.msg_id, d.label, p.prediction FROM docs d JOIN predicted p USING (msg_id) WHERE d.dataset = 'test'
 )"""
+SQL_SPAM_SCORES = SQL_SPAM_MODEL + SQL_SCORE_CTES
+# Per-class report over the test predictions, every label present in the
+# test set taken as positive.
+SQL_PER_CLASS_REPORT = """,
+per_class AS (
+  SELECT c.positive_class,
+         (SELECT count(*) FROM test_pred) AS total,
+         (SELECT count(*) FROM test_pred WHERE label = prediction) AS correct,
+         (SELECT count(*) FROM test_pred WHERE label = c.positive_class AND prediction = c.positive_class) AS tp,
+         (SELECT count(*) FROM test_pred WHERE prediction = c.positive_class) AS predicted,
+         (SELECT count(*) FROM test_pred WHERE label = c.positive_class) AS actual
+  FROM (SELECT DISTINCT label AS positive_class FROM test_pred) c
+),
+m AS (
+  SELECT positive_class, correct::DOUBLE / total AS accuracy,
+         CASE WHEN predicted = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / predicted END AS precision,
+         CASE WHEN actual = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / actual END AS recall
+  FROM per_class
+)
+SELECT positive_class, accuracy, precision, recall,
+       CASE WHEN isnan(precision) OR isnan(recall) OR precision + recall = 0 THEN 'NaN'::DOUBLE
+            ELSE 2.0 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""

@@ -20,6 +20,7 @@ from corpus_bayes.operators.features import row_indexed, term_counts, triplets
 from corpus_bayes.operators.model import NaiveBayesModel, train, update
 from corpus_bayes.plans.common import (
     INPUT,
+    SQL_PER_CLASS_REPORT,
     SQL_SPAM_MODEL,
     SQL_SPAM_SCORES,
     TEST,
@@ -387,28 +388,7 @@ EVAL_PRECISION_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + "\nSELECT precis
 EVAL_RECALL_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + "\nSELECT recall FROM metrics_1"
 EVAL_F1_SQL = "WITH " + SQL_SPAM_SCORES + _SPAM_COUNTS + f"\nSELECT {_F1} AS f1 FROM metrics_1"
 
-TRAIN_AND_EVALUATE_SQL = (
-    "WITH "
-    + SQL_SPAM_SCORES
-    + """,
-per_class AS (
-  SELECT c.positive_class,
-         (SELECT count(*) FROM test_pred) AS total,
-         (SELECT count(*) FROM test_pred WHERE label = prediction) AS correct,
-         (SELECT count(*) FROM test_pred WHERE label = c.positive_class AND prediction = c.positive_class) AS tp,
-         (SELECT count(*) FROM test_pred WHERE prediction = c.positive_class) AS predicted,
-         (SELECT count(*) FROM test_pred WHERE label = c.positive_class) AS actual
-  FROM (SELECT DISTINCT label AS positive_class FROM test_pred) c
-),
-m AS (
-  SELECT positive_class, correct::DOUBLE / total AS accuracy,
-         CASE WHEN predicted = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / predicted END AS precision,
-         CASE WHEN actual = 0 THEN 'NaN'::DOUBLE ELSE tp::DOUBLE / actual END AS recall
-  FROM per_class
-)
-"""
-    + f"SELECT positive_class, accuracy, precision, recall, {_F1} AS f1 FROM m"
-)
+TRAIN_AND_EVALUATE_SQL = "WITH " + SQL_SPAM_SCORES + SQL_PER_CLASS_REPORT
 
 _GROUPED = """
 SELECT {key} AS {name}, count(*) AS n, count(*) FILTER (WHERE p.label = p.prediction) AS n_correct,

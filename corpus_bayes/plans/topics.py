@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from corpus_bayes.functions.text import preprocess_tokens
 from corpus_bayes.operators import evaluation as ev
 from corpus_bayes.operators.model import NaiveBayesModel, train
-from corpus_bayes.plans.common import INPUT, TEST, TRAIN, token_docs, unique_messages
+from corpus_bayes.plans.common import (
+    INPUT,
+    SQL_MODEL_CTES,
+    SQL_PER_CLASS_REPORT,
+    SQL_SCORE_CTES,
+    SQL_TOKENS,
+    TEST,
+    TRAIN,
+    token_docs,
+    unique_messages,
+)
 from corpus_bayes.session import fresh_dir
 
 
@@ -53,3 +63,17 @@ def label_input_topics(spark: SparkSession, data_dir: str, output_dir: str | Non
         "overwrite"
     ).parquet(os.path.join(out, "predictions"))
     return spark.read.parquet(os.path.join(out, "predictions"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the topic model's per-topic test report; the tests compare the job with it.
+TOPIC_CLASSIFIER_SQL = (
+    f"""WITH
+docs AS (
+  SELECT msg_id, any_value(dataset) AS dataset, any_value(topic) AS label, any_value({SQL_TOKENS}) AS tokens
+  FROM messages WHERE topic IS NOT NULL GROUP BY msg_id
+)"""
+    + SQL_MODEL_CTES
+    + SQL_SCORE_CTES
+    + SQL_PER_CLASS_REPORT
+)

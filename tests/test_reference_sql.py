@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from corpus_bayes.plans import corpus, files, spam, tuning
+from corpus_bayes.plans import corpus, files, spam, topics, tuning
 
 TABLES = ("messages", "csv_lines", "vocab_lines", "feature_lines", "stop_words")
 
@@ -45,6 +45,7 @@ CASES = [
     (spam.evaluate_by_month, spam.EVALUATE_BY_MONTH_SQL, ["month"]),
     (spam.label_input_messages, spam.LABEL_INPUT_MESSAGES_SQL, ["msg_id"]),
     (tuning.vocabulary_drift, tuning.VOCABULARY_DRIFT_SQL, ["word"]),
+    (topics.topic_classifier, topics.TOPIC_CLASSIFIER_SQL, ["positive_class"]),
     (files.read_labeled_csv, files.READ_LABELED_CSV_SQL, ["file_name", "line_no"]),
     (files.validate_rows, files.VALIDATE_ROWS_SQL, ["file_name", "line_no"]),
     (files.corpus_file_audit, files.CORPUS_FILE_AUDIT_SQL, ["file_name"]),
