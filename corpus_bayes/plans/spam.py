@@ -8,6 +8,8 @@ likelihoods, and evaluated on the 'test' messages.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 
 from pyspark import StorageLevel
@@ -34,8 +36,9 @@ from corpus_bayes.plans.common import (
 from corpus_bayes.session import fresh_dir
 from corpus_bayes.sources.saved import write_features, write_vocabulary
 
-# Load time that separates the base training messages from later ones.
-SECOND_QUARTER = "2026-04-01 00:00:00"
+# First instant of the second quarter of 2026, in UTC: the load time that
+# separates base training messages from later ones.
+SECOND_QUARTER = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def _test_docs(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
@@ -260,7 +263,7 @@ def update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     then add the counts of later training messages under the frozen
     vocabulary and store the new version beside the old one."""
     docs = labelled_docs(spark, data_dir, [TRAIN], extra=["loaded_at"])
-    cut = F.to_timestamp(F.lit(SECOND_QUARTER))
+    cut = F.lit(SECOND_QUARTER)
     base = docs.filter(F.col("loaded_at") < cut)
     later = docs.filter(F.col("loaded_at") >= cut)
     root = fresh_dir(spark, "model-versions")

@@ -10,6 +10,8 @@ single aggregated row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from corpus_bayes.operators.corpus import hash_fold
 from corpus_bayes.operators.variants import VariantModels, band_counts, metrics_by_variant, variant_table
 from corpus_bayes.plans.common import SQL_TOKENS, TEST, TRAIN, labelled_docs
 
-SECOND_QUARTER = "2026-04-01 00:00:00"
+# First instant of the second quarter of 2026, in UTC: the load time that
+# separates base training messages from later ones.
+SECOND_QUARTER = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 METRIC_FIELDS = [
     T.StructField("accuracy", T.DoubleType()),
     T.StructField("precision", T.DoubleType()),
@@ -220,7 +224,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str, min_frequency: int = 3)
     vocabularies with their frequency in each half and which vocabulary
     holds them. One pass: tokens are counted by word with one sum per half."""
     docs = labelled_docs(spark, data_dir, [TRAIN], ["loaded_at"])
-    early = F.col("loaded_at") < F.to_timestamp(F.lit(SECOND_QUARTER))
+    early = F.col("loaded_at") < F.lit(SECOND_QUARTER)
     counts = (
         docs.select(early.alias("_early"), F.explode("tokens").alias("word"))
         .groupBy("word")

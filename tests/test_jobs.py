@@ -230,7 +230,7 @@ def test_update_model_equals_retraining(spark, small_dir):
     from corpus_bayes.operators.vocabulary import build_vocabulary
 
     docs = common.labelled_docs(spark, small_dir, ["train"], ["loaded_at"])
-    base = docs.filter(F.col("loaded_at") < F.to_timestamp(F.lit(spam.SECOND_QUARTER)))
+    base = docs.filter(F.col("loaded_at") < F.lit(spam.SECOND_QUARTER))
     full = train(docs, vocabulary=build_vocabulary(base)).model_table().collect()
     got = {(r["label"], r["feature_id"]): r for r in spam.update_model(spark, small_dir).collect()}
     assert len(got) == len(full)
