@@ -36,8 +36,13 @@ def export_triplets(
 
     ``stop_after_jobs`` ends the run early, as an interruption would."""
     spark = rows.sparkSession
-    batched = rows.withColumn("batch", F.floor(F.col("vectorIndex") / F.lit(batch_size)).cast("bigint")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    # Range-partitioned by row id before caching, so each cached block holds
+    # a narrow id range and a job's filter on its batches skips the others
+    # by the cache's per-block statistics instead of scanning everything.
+    batched = (
+        rows.withColumn("batch", F.floor(F.col("vectorIndex") / F.lit(batch_size)).cast("bigint"))
+        .repartitionByRange("vectorIndex")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         n_batches_row = batched.agg(F.max("batch").alias("m")).first()
@@ -48,7 +53,7 @@ def export_triplets(
             if stop_after_jobs is not None and jobs >= stop_after_jobs:
                 return
             chunk = todo[start : start + batches_per_job]
-            part = batched.filter(F.col("batch").isin(chunk))
+            part = batched.filter(F.col("batch").between(min(chunk), max(chunk)) & F.col("batch").isin(chunk))
             (
                 part.select("vectorIndex", "key", "value", "batch")
                 .repartition("batch")
