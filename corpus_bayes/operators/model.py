@@ -60,6 +60,9 @@ class NaiveBayesModel:
     alpha: float = 1.0
     min_frequency: int = 3
     stop_words: tuple[str, ...] = field(default_factory=tuple)
+    # The per-word weight table, persisted on first use and reused by every
+    # later scoring (stream micro-batches score against it repeatedly).
+    _weights: DataFrame | None = field(default=None, repr=False, compare=False)
 
     # ----------------------------------------------------------------- parts
     @property
@@ -110,10 +113,12 @@ class NaiveBayesModel:
 
     def word_weights(self) -> DataFrame:
         """``(word, w_0, ..., w_{k-1})``: each class's log likelihood per word."""
-        wide = self.word_counts_wide()
-        return wide.select(
-            "word", *[self.log_likelihood_expr(F.col(f"n_{i}"), c).alias(f"w_{i}") for i, c in enumerate(self.classes)]
-        )
+        if self._weights is None:
+            wide = self.word_counts_wide()
+            self._weights = wide.select(
+                "word", *[self.log_likelihood_expr(F.col(f"n_{i}"), c).alias(f"w_{i}") for i, c in enumerate(self.classes)]
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._weights
 
     def likelihoods(self) -> DataFrame:
         """``(label, feature_id, log_likelihood)`` for every class and word."""
@@ -255,6 +260,9 @@ class NaiveBayesModel:
 
     # ------------------------------------------------------------ lifecycle
     def unpersist(self) -> None:
+        if self._weights is not None:
+            self._weights.unpersist()
+            self._weights = None
         self.vocabulary.unpersist()
         self.feature_counts.unpersist()
 
@@ -389,7 +397,7 @@ def with_alpha(model: NaiveBayesModel, alpha: float) -> NaiveBayesModel:
     """The same counts with another smoothing strength."""
     if alpha <= 0:
         raise ValueError("alpha must be positive")
-    return replace(model, alpha=alpha)
+    return replace(model, alpha=alpha, _weights=None)
 
 
 def update(model: NaiveBayesModel, docs: DataFrame, id_col: str = "msg_id", label_col: str = "label", tokens_col: str = "tokens") -> NaiveBayesModel:
@@ -415,4 +423,4 @@ def update(model: NaiveBayesModel, docs: DataFrame, id_col: str = "msg_id", labe
     labels = sorted(set(model.labels) | set(new_docs))
     old = {c.label: c.n_docs for c in model.classes}
     classes = [ClassStats(lb, old.get(lb, 0) + new_docs.get(lb, 0), token_totals.get(lb, 0)) for lb in labels]
-    return replace(model, feature_counts=counts, classes=classes)
+    return replace(model, feature_counts=counts, classes=classes, _weights=None)
