@@ -193,6 +193,39 @@ class NaiveBayesModel:
             *[(F.lit(p) + F.coalesce(F.col(f"_sum_{i}"), F.lit(0.0))).alias(f"score_{i}") for i, p in enumerate(priors)],
         )
 
+    def score_features(
+        self, ids: DataFrame, terms: DataFrame, id_col: str = "msg_id", broadcast_limit: int | None = None
+    ) -> DataFrame:
+        """``(id, score_0, ..., score_{k-1})`` for documents given as sparse
+        term counts ``(id, feature_id, tf)``, one row per id of ``ids``.
+
+        A feature id the vocabulary lacks (a vector built with another
+        vocabulary) adds ``tf * ln(1 / (V + 1))`` to every class, which moves
+        the scores but not the prediction."""
+        k = len(self.classes)
+        priors = [self.log_prior(c) for c in self.classes]
+        unknown = math.log(1.0 / (self.vocabulary_size + 1))
+        weights = self.word_counts_wide().select(
+            "feature_id", *[self.log_likelihood_expr(F.col(f"n_{i}"), c).alias(f"w_{i}") for i, c in enumerate(self.classes)]
+        )
+        if self._broadcast_ok(broadcast_limit):
+            weights = F.broadcast(weights)
+        sums = (
+            terms.select(id_col, "feature_id", "tf")
+            .join(weights, "feature_id", "left")
+            .groupBy(id_col)
+            .agg(
+                *[
+                    F.sum(F.col("tf") * F.coalesce(F.col(f"w_{i}"), F.lit(unknown))).alias(f"_sum_{i}")
+                    for i in range(k)
+                ]
+            )
+        )
+        return ids.select(id_col).join(sums, id_col, "left").select(
+            id_col,
+            *[(F.lit(p) + F.coalesce(F.col(f"_sum_{i}"), F.lit(0.0))).alias(f"score_{i}") for i, p in enumerate(priors)],
+        )
+
     def prediction_expr(self, score_cols: list[str] | None = None) -> Column:
         """The lowest class whose score is within the tie margin of the best."""
         k = len(self.classes)

@@ -34,7 +34,7 @@ from corpus_bayes.plans.common import (
     unique_messages,
 )
 from corpus_bayes.session import fresh_dir
-from corpus_bayes.sources.saved import write_features, write_vocabulary
+from corpus_bayes.sources.saved import read_features_folder, write_features, write_vocabulary
 
 # First instant of the second quarter of 2026, in UTC: the load time that
 # separates base training messages from later ones.
@@ -338,6 +338,27 @@ def probability_calibration(spark: SparkSession, data_dir: str, bins: int = 10)
         "spam_share",
     )
 
+
+def evaluate_saved_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Evaluate the spam model from saved feature files: train, write the
+    test set's feature triplets (row ids = rank of msg_id), read the folder
+    back and score the sparse vectors by feature id. Test messages without
+    any vocabulary word wrote no line and are scored by the priors. Gives the
+    per-class report, which equals train_and_evaluate's."""
+    train_docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
+    test_docs = _test_docs(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    model = train(train_docs)
+    out = output_dir or fresh_dir(spark, "saved-features")
+    index = row_indexed(test_docs).persist(StorageLevel.MEMORY_AND_DISK)
+    write_features(triplets(term_counts(test_docs, model.vocabulary), index), out)
+    saved = read_features_folder(spark, out).select(
+        F.col("vectorIndex"), F.col("key").alias("feature_id"), F.col("value").alias("tf")
+    )
+    labels = test_docs.select("msg_id", "label").join(index, "msg_id").select("vectorIndex", "label")
+    scored = model.score_features(labels, saved, id_col="vectorIndex")
+    preds = labels.join(scored.withColumn("prediction", model.prediction_expr()), "vectorIndex")
+    return ev.per_class_report(ev.confusion_matrix(preds))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the jobs above return, with the dense model over every

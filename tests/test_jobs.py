@@ -299,3 +299,13 @@ def test_sweeps_equal_separate_trainings(spark, small_dir):
         model = train(part)
         m = _loop_metrics(model, dated.filter((F.col("dataset") == "test") & (F.col("month") == r["month"])))
         assert _same_metrics((r["accuracy"], r["f1"]), (m[0], m[3]))
+
+
+def test_evaluate_saved_features_equals_direct_evaluation(spark, small_dir):
+    def rows(df):
+        return {r["positive_class"]: tuple(r)[1:] for r in df.collect()}
+
+    saved = rows(spam.evaluate_saved_features(spark, small_dir))
+    direct = rows(spam.train_and_evaluate(spark, small_dir))
+    assert saved.keys() == direct.keys()
+    assert all(_same_metrics(saved[k], direct[k]) for k in direct)

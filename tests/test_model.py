@@ -173,3 +173,11 @@ def test_model_compares_equal_to_itself(model, spark):
     smoother = with_alpha(model, 2.0)
     out = {r["component"]: r for r in ev.compare_models(model, smoother, metrics).collect()}
     assert not out["likelihoods"]["equal"] and out["priors"]["equal"]
+
+
+def test_scores_from_features_with_unknown_ids(spark, model):
+    ids = spark.createDataFrame([(0,), (1,)], "msg_id bigint")
+    terms = spark.createDataFrame([(0, 99, 2), (1, 0, 1), (1, 1, 1)], "msg_id bigint, feature_id bigint, tf bigint")
+    got = {r["msg_id"]: r for r in model.score_features(ids, terms).collect()}
+    assert got[0]["score_0"] == pytest.approx(math.log(3 / 125)) and got[0]["score_1"] == pytest.approx(math.log(2 / 125))
+    assert got[1]["score_0"] == pytest.approx(math.log(3 / 250)) and got[1]["score_1"] == pytest.approx(math.log(6 / 125))

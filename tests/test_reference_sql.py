@@ -41,6 +41,7 @@ CASES = [
     (spam.eval_f1, spam.EVAL_F1_SQL, []),
     (spam.evaluate_model, spam.EVALUATE_MODEL_SQL, ["positive_class"]),
     (spam.train_and_evaluate, spam.TRAIN_AND_EVALUATE_SQL, ["positive_class"]),
+    (spam.evaluate_saved_features, spam.TRAIN_AND_EVALUATE_SQL, ["positive_class"]),
     (spam.evaluate_by_sender, spam.EVALUATE_BY_SENDER_SQL, ["sender"]),
     (spam.evaluate_by_month, spam.EVALUATE_BY_MONTH_SQL, ["month"]),
     (spam.label_input_messages, spam.LABEL_INPUT_MESSAGES_SQL, ["msg_id"]),
