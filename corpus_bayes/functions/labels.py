@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -32,8 +33,6 @@ def seeded_hash32(id_col: str | Column, seed: int = 42) -> Column:
 def normalized_sender(sender: str | Column) -> Column:
     """Sender key: spaces trimmed from both ends, ASCII letters lower-cased.
     NULL stays NULL."""
-    import string
-
     c = F.col(sender) if isinstance(sender, str) else sender
     return F.translate(F.trim(c), string.ascii_uppercase, string.ascii_lowercase)
 

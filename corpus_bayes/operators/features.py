@@ -21,9 +21,13 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 def vocabulary_fits_broadcast(vocab: DataFrame, limit: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when the vocabulary's measured size is under ``limit`` bytes."""
-    r = vocab.agg(F.count(F.lit(1)).alias("v"), F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("b")).first()
-    return int(r["b"]) + _ROW_OVERHEAD_BYTES * int(r["v"]) <= limit
+    """True when the vocabulary's measured size is under ``limit`` bytes
+    (the numbering step's measurement is used when the vocabulary has one)."""
+    size, n_bytes = getattr(vocab, "vocabulary_size", None), getattr(vocab, "vocabulary_bytes", None)
+    if size is None or n_bytes is None:
+        r = vocab.agg(F.count(F.lit(1)).alias("v"), F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("b")).first()
+        size, n_bytes = int(r["v"]), int(r["b"])
+    return n_bytes + _ROW_OVERHEAD_BYTES * size <= limit
 
 
 def word_counts_per_doc(docs: DataFrame, id_col: str = "msg_id", tokens_col: str = "tokens") -> DataFrame:
