@@ -181,3 +181,23 @@ def test_scores_from_features_with_unknown_ids(spark, model):
     got = {r["msg_id"]: r for r in model.score_features(ids, terms).collect()}
     assert got[0]["score_0"] == pytest.approx(math.log(3 / 125)) and got[0]["score_1"] == pytest.approx(math.log(2 / 125))
     assert got[1]["score_0"] == pytest.approx(math.log(3 / 250)) and got[1]["score_1"] == pytest.approx(math.log(6 / 125))
+
+
+def test_likelihoods_agree_with_mllib(spark, train_docs, model):
+    """MLlib's multinomial Naive Bayes smooths likelihoods the same way (it
+    also smooths the priors, which this model does not)."""
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizerModel
+
+    words = [r["word"] for r in model.vocabulary.orderBy("feature_id").collect()]
+    vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="features")
+    data = vectorizer.transform(train_docs).select(F.col("label").cast("double").alias("label"), "features")
+    fitted = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(data)
+    theta = fitted.theta.toArray()
+    ours = {(r["label"], r["feature_id"]): r["log_likelihood"] for r in model.likelihoods().collect()}
+    for label in (0, 1):
+        for fid in range(len(words)):
+            assert theta[label][fid] == pytest.approx(ours[(label, fid)], abs=1e-12)
+    priors = {r["label"]: r["log_prior"] for r in model.class_table().collect()}
+    assert fitted.pi.toArray()[0] == pytest.approx(math.log(4 / 7))
+    assert priors[0] == pytest.approx(math.log(3 / 5))
