@@ -11,12 +11,14 @@ Priors are unsmoothed, ``ln(N_c / N)``; likelihoods are additively smoothed,
 ``ln((n_cw + alpha) / (T_c + alpha * V))``, so a class without tokens gets
 ``ln(1 / V)``. With an empty vocabulary every document is scored by its prior.
 
-Scoring joins only the (document, word) pairs that occur, against one wide
-row per vocabulary word carrying every class's log likelihood, and sums per
-document; documents without any vocabulary word are scored by the priors.
-The wide table is broadcast only when its measured size is under a limit;
-otherwise the join is a shuffle join that adaptive execution can split when
-a hot word skews it.
+Scoring looks every token up in one wide row per vocabulary word carrying
+every class's log likelihood (a left join, so unknown words add nothing and
+documents without any vocabulary word keep their priors) and sums per
+document. The wide table is persisted once per model and broadcast only when
+its measured size is under a limit; otherwise tokens are first reduced to
+(document, word) counts and joined by word in a shuffle join that adaptive
+execution can split when a hot word skews it. Sparse vectors saved with
+feature ids are scored the same way by id.
 """
 
 from __future__ import annotations
