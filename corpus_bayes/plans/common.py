@@ -87,6 +87,24 @@ def predictions(model: NaiveBayesModel, docs: DataFrame, keep: Iterable[str] = (
     return model.predict(docs, keep=["label", *keep], keep_scores=keep_scores)
 
 
+
+# Largest result that a job materialises before releasing its caches.
+MAX_SMALL_RESULT_ROWS = 100_000
+
+
+def small_result(df: DataFrame, *cached) -> DataFrame:
+    """Materialise a small, bounded result (a report with one row per class
+    or per metric), then release the cached inputs it was computed from, so
+    a long-lived session does not keep corpus-sized caches of finished jobs.
+    ``cached`` holds DataFrames or models (anything with ``unpersist``)."""
+    rows = df.limit(MAX_SMALL_RESULT_ROWS + 1).collect()
+    if len(rows) > MAX_SMALL_RESULT_ROWS:
+        raise ValueError("result too large to materialise")
+    out = df.sparkSession.createDataFrame(rows, df.schema)
+    for c in cached:
+        c.unpersist()
+    return out
+
 # DuckDB SQL shared by the reference queries below each job: messages
 # de-duplicated by msg_id, with the binary label and the token list
 # (characters other than ASCII letters, digits and ASCII whitespace deleted,

@@ -29,6 +29,7 @@ from corpus_bayes.plans.common import (
     TRAIN,
     labelled_docs,
     predictions,
+    small_result,
     spam_model,
     token_docs,
     unique_messages,
@@ -171,7 +172,7 @@ def train_and_evaluate(
         terms = term_counts(docs, model.vocabulary)
         write_features(triplets(terms, row_indexed(docs)), os.path.join(out, name))
     confusion = ev.confusion_matrix(predictions(model, test_docs))
-    return ev.per_class_report(confusion)
+    return small_result(ev.per_class_report(confusion), model, train_docs, test_docs)
 
 
 # --------------------------------------------------------------- reports
@@ -282,24 +283,20 @@ def _two_models(spark: SparkSession, data_dir: str):
     train_docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
     test_docs = labelled_docs(spark, data_dir, [TEST]).persist(StorageLevel.MEMORY_AND_DISK)
     models = [train(train_docs, min_frequency=mf) for mf in (3, 5)]
-    reports = [
-        ev.per_class_report(ev.confusion_matrix(predictions(m, test_docs))).persist(StorageLevel.MEMORY_AND_DISK)
-        for m in models
-    ]
-    return models, reports
+    reports = [small_result(ev.per_class_report(ev.confusion_matrix(predictions(m, test_docs)))) for m in models]
+    return models, reports, (train_docs, test_docs)
 
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric-by-metric comparison of reports with minimum frequencies 3 and 5."""
-    _, (a, b) = _two_models(spark, data_dir)
-    return ev.compare_metrics(a, b)
+    models, (a, b), docs = _two_models(spark, data_dir)
+    return small_result(ev.compare_metrics(a, b), *models, *docs)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part-by-part comparison of models with minimum frequencies 3 and 5."""
-    (model_a, model_b), (a, b) = _two_models(spark, data_dir)
-    return ev.compare_models(model_a, model_b, ev.compare_metrics(a, b))
-
+    (model_a, model_b), (a, b), docs = _two_models(spark, data_dir)
+    return small_result(ev.compare_models(model_a, model_b, ev.compare_metrics(a, b)), model_a, model_b, *docs)
 
 
 def predict_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +354,7 @@ def evaluate_saved_features(spark: SparkSession, data_dir: str, output_dir: str
     labels = test_docs.select("msg_id", "label").join(index, "msg_id").select("vectorIndex", "label")
     scored = model.score_features(labels, saved, id_col="vectorIndex")
     preds = labels.join(scored.withColumn("prediction", model.prediction_expr()), "vectorIndex")
-    return ev.per_class_report(ev.confusion_matrix(preds))
+    return small_result(ev.per_class_report(ev.confusion_matrix(preds)), model, train_docs, test_docs, index)
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) that

@@ -19,6 +19,7 @@ from corpus_bayes.plans.common import (
     SQL_TOKENS,
     TEST,
     TRAIN,
+    small_result,
     token_docs,
     unique_messages,
 )
@@ -47,7 +48,7 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-topic test metrics of the topic model."""
     model = topic_model(spark, data_dir)
     preds = model.predict(topic_docs(spark, data_dir, TEST), keep=["label"])
-    return ev.per_class_report(ev.confusion_matrix(preds))
+    return small_result(ev.per_class_report(ev.confusion_matrix(preds)), model)
 
 
 def label_input_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
