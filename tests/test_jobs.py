@@ -309,3 +309,35 @@ def test_evaluate_saved_features_equals_direct_evaluation(spark, small_dir):
     direct = rows(spam.train_and_evaluate(spark, small_dir))
     assert saved.keys() == direct.keys()
     assert all(_same_metrics(saved[k], direct[k]) for k in direct)
+
+
+def test_read_features_strict_brute_force(spark, small_dir):
+    import re
+
+    ws = "[\\t\\n\\x0b\\x0c\\r ]"
+    strict = re.compile(
+        rf"{ws}*([+-]?[0-9]+){ws}*[^\t\n\x0b\x0c\r ]{ws}*([+-]?[0-9]+){ws}*,{ws}*([+-]?[0-9]+)"
+    )
+    lines = defaultdict(list)
+    for r in common.read_table(spark, small_dir, "feature_lines").collect():
+        lines[r["file_name"]].append((r["line_no"], r["line"]))
+    want = {}
+    for name, rows in lines.items():
+        parsed = []
+        for no, line in sorted(rows)[1:]:
+            line = line[:-1] if line.endswith("\r") else line
+            m = strict.match(line)
+            if m is None:
+                parsed = None
+                break
+            parsed.append((no, int(m.group(1)), int(m.group(2)), int(m.group(3))))
+        if parsed is None:
+            continue
+        vectors = defaultdict(dict)
+        for _, doc, key, value in sorted(parsed):
+            vectors[doc][key] = value
+        top = max(vectors) if vectors else -1
+        for doc in range(top + 1):
+            want[(name, doc)] = vectors.get(doc, {})
+    got = {(r["file_name"], r["vectorIndex"]): r["features"] for r in files.read_features_strict(spark, small_dir).collect()}
+    assert got == want
