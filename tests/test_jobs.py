@@ -341,3 +341,29 @@ def test_read_features_strict_brute_force(spark, small_dir):
             want[(name, doc)] = vectors.get(doc, {})
     got = {(r["file_name"], r["vectorIndex"]): r["features"] for r in files.read_features_strict(spark, small_dir).collect()}
     assert got == want
+
+
+def test_saved_feature_audit_brute_force(spark, small_dir):
+    import re
+
+    ws = "[\\t\\n\\x0b\\x0c\\r ]"
+    sep = rf"{ws}*[^\t\n\x0b\x0c\r ]{ws}*"
+    strict = re.compile(rf"{ws}*([+-]?[0-9]+){sep}([+-]?[0-9]+){ws}*,{ws}*([+-]?[0-9]+)")
+    lenient = re.compile(rf"{ws}*([+-]?[0-9]+){sep}([+-]?[0-9]+){sep}([+-]?[0-9]+)")
+    lines = defaultdict(list)
+    for r in common.read_table(spark, small_dir, "feature_lines").collect():
+        lines[r["file_name"]].append((r["line_no"], r["line"]))
+    got = {r["file_name"]: r.asDict() for r in files.saved_feature_audit(spark, small_dir).collect()}
+    assert set(got) == set(lines)
+    for name, rows in lines.items():
+        body = [(line[:-1] if line.endswith("\r") else line) for _, line in sorted(rows)[1:]]
+        ok = [m for m in (lenient.match(b) for b in body) if m]
+        triples = [tuple(int(g) for g in m.groups()) for m in ok]
+        n_bad_strict = sum(1 for b in body if not strict.match(b))
+        g = got[name]
+        assert g["n_lines"] == len(body)
+        assert g["n_bad_strict"] == n_bad_strict and g["strict_valid"] == (n_bad_strict == 0)
+        assert g["n_bad_lenient"] == len(body) - len(ok) and g["n_entries"] == len(ok)
+        assert g["n_pairs"] == len({(d, k) for d, k, _ in triples})
+        assert g["n_docs"] == len({d for d, _, _ in triples})
+        assert g["max_doc"] == (max(d for d, _, _ in triples) if triples else None)
