@@ -367,3 +367,12 @@ def test_saved_feature_audit_brute_force(spark, small_dir):
         assert g["n_pairs"] == len({(d, k) for d, k, _ in triples})
         assert g["n_docs"] == len({d for d, _, _ in triples})
         assert g["max_doc"] == (max(d for d, _, _ in triples) if triples else None)
+
+
+def test_ingest_numbers_records_in_landing_order(spark, small_dir):
+    valid = {(r["file_name"], r["line_no"]) for r in files.read_labeled_csv(spark, small_dir).collect()}
+    landed = {(r["file_name"], r["line_no"]): r["landed_at"] for r in common.read_table(spark, small_dir, "csv_lines").collect()}
+    order = sorted(valid, key=lambda k: (landed[k], k[0], k[1]))
+    got = {(r["file_name"], r["line_no"]): r for r in files.ingest_corpus_files(spark, small_dir).collect()}
+    assert {k: got[k]["doc_id"] for k in got} == {k: i for i, k in enumerate(order)}
+    assert all(r["label"] == (1 if r["raw_label"] in ("spam", "Spam", "1") else 0) for r in got.values())
