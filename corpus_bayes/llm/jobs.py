@@ -3,12 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corpus_bayes.llm import quality_model, quality_rules, secrets
 from corpus_bayes.llm.near_duplicates import near_duplicates
 from corpus_bayes.llm.tables import read
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each fixed pattern, a digest of
+    where they are, and all spans, those of the character models included."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = secrets.train(secrets.labelled_samples(docs))
+    found = secrets.find_secrets(docs, model)
+    fixed = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.describe(fixed), 256).alias("base_sha256"), secrets.describe(F.col("secrets")).alias("spans"),
+    )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition, symbols and distance from the language, with a verdict."""
+    return quality_rules.judge(read(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     found = near_duplicates(read(spark, data_dir, "documents"), shingle=3, percent=85)
     return found.drop("node")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that four fifths of the labels
+    train; the other fifth (by a checksum of doc_id) is held out for testing."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    weights = quality_model.train(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = quality_model.score(docs, weights)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
