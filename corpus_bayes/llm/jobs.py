@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_bayes.llm import quality_model, quality_rules, secrets
+from corpus_bayes.llm import mixing, packing, quality_model, quality_rules, secrets
 from corpus_bayes.llm.near_duplicates import near_duplicates
-from corpus_bayes.llm.tables import read
+from corpus_bayes.llm.tables import read, stored
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,22 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 4096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    parts = packing.pieces(read(spark, data_dir, "documents"), tokenizer).drop("ids")
+    return packing.pack(stored(parts, "pieces"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, when they
+    weigh 5, 2, 1 and so on and it is as large as all documents together."""
+    sizes = mixing.sized(read(spark, data_dir, "documents")).select("row", "doc_id", "source", "size")
+    docs, pieces = mixing.mix_sources(stored(sizes, "sizes"))
+    taken = pieces.groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    return docs.join(taken, "row", "left").fillna(0, ["taken"]).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition, symbols and distance from the language, with a verdict."""
     return quality_rules.judge(read(spark, data_dir, "documents"))

@@ -28,8 +28,8 @@ PATTERNS = {
     "random": (r"[A-Za-z0-9+/_=-]{20,}+", 0, 20, r"[A-Za-z0-9+/_=-]{20}"),
 }
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
-#: Texts whose words train the model of ordinary identifiers, at most; chosen
-#: by a hash, so the choice does not depend on the order or size of the corpus.
+#: Texts whose words train the model of ordinary identifiers, on average; a hash
+#: of doc_id chooses them.
 TRAINING_TEXTS = 500
 #: Mean log-likelihood ratio per character pair above which a run is a secret.
 LEAST_RATIO = 0.9
@@ -80,11 +80,12 @@ def train(samples: DataFrame) -> list[float]:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Samples for ``train``: words, numbers and identifiers of at most
+    """Samples for ``train``: words, numbers and identifiers of about
     ``TRAINING_TEXTS`` texts, outside of what the patterns find, and for each of
     them a digest in the base-64 and the hexadecimal alphabet, whose characters
     are random."""
-    texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS)
+    one_in = -(-docs.count() // TRAINING_TEXTS) or 1
+    texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
     for kind in ("assign", "access", "hex"):
         texts = texts.withColumn("text", F.regexp_replace("text", PATTERNS[kind][0], " "))
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value")).distinct()
