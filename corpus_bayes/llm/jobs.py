@@ -53,7 +53,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     found = near_duplicates(read(spark, data_dir, "documents"), shingle=3, percent=85)
-    return found.drop("node")
+    return found.drop("group", "row")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ by number.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,3 +148,37 @@ def sized(docs: DataFrame) -> DataFrame:
     """``docs`` with ``row`` and ``size``, the words of each whole text."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     return docs.withColumns({"size": size, "row": F.monotonically_increasing_id()})
+
+
+def stretches(text: str, taken: list[tuple[int, int]]) -> list[str]:
+    """The parts of ``text`` that sorted word ranges cover, adjacent ranges as
+    one; a part ends where its last word ends, the text's own end included."""
+    joined: list[list[int]] = []
+    for begin, end in taken:
+        if joined and joined[-1][1] == begin:
+            joined[-1][1] = end
+        else:
+            joined.append([begin, end])
+    words = [m.span() for m in re.finditer(WORD, text)]
+    return [text[words[a][0] if a else 0 : words[b - 1][1] if b < len(words) else len(text)] for a, b in joined]
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix as documents: each pass over a source gives a row for every
+    stretch taken of a document, most often its whole text. Other columns stay,
+    ``n_chars`` is counted anew. Documents without a word are never taken."""
+    columns = docs.schema
+    docs = stored(sized(docs), "documents")
+    _, pieces = mix_sources(docs.select("row", "doc_id", "source", "size"))
+    taken = pieces.groupBy("row", "epoch").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("taken"))
+    rows = docs.drop("size").join(small(stored(taken, "taken"), 100), "row").drop("row", "epoch")
+    at = columns.names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [stretches(t, [(x["begin"], x["end"]) for x in k]) for t, k in zip(batch.column("text").to_pylist(), batch.column("taken").to_pylist(), strict=True)]
+            rows = batch.drop_columns(["taken"]).take(pa.array(np.repeat(np.arange(len(parts)), [len(p) for p in parts])))
+            yield rows.set_column(at, rows.schema.field(at), pa.array([t for p in parts for t in p], rows.schema.field(at).type))
+
+    rows = rows.select(*columns.names, "taken").mapInArrow(run, columns)
+    return rows.withColumn("n_chars", F.length("text").cast(columns["n_chars"].dataType)) if "n_chars" in columns.names else rows

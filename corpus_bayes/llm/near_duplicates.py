@@ -112,13 +112,15 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 sets = list(distinct_shingles(texts.slice(start, end - start), size))
                 node = [node_of(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([
+                    batch.column(2).slice(start, end - start),
                     batch.column(0).slice(start, end - start),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(node, pa.int64()),
                     pa.array([r.tobytes() for r in sketch(sets)], pa.binary()),
-                ], ["doc_id", "n_shingles", "node", "registers"])
+                ], ["row", "doc_id", "n_shingles", "node", "registers"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, registers binary")
+    row = F.col("row") if "row" in docs.columns else F.lit(None)
+    return docs.select("doc_id", "text", row.cast("long").alias("row")).mapInArrow(run, "row long, doc_id long, n_shingles long, node long, registers binary")
 
 
 def _likely(pairs: DataFrame, least: float) -> DataFrame:
@@ -204,7 +206,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     (``A-Z`` folded; a shorter text is one shingle) have a Jaccard similarity of
     at least ``percent`` per cent. Returns one row per input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest doc_id that links lead to),
-    ``kept`` (``doc_id = component_id``) and ``node`` (equal for equal sets).
+    ``kept`` (``doc_id = component_id``), ``group`` (a number for the group, NULL
+    without shingles) and the input's ``row``, if it has one.
     NULL and blank texts have no shingles, link with nothing and are kept.
     Rows with a repeated doc_id are documents of their own; a NULL doc_id is
     linked like any other but never names a group unless it stands alone."""
@@ -235,7 +238,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     rows = rows.drop("registers").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     rows = rows.join(lowest, "root", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return rows.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "node")
+    return rows.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), F.col("root").alias("group"), "row")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest
+    doc_id (any one of equals). Documents without a word all stay."""
+    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
+    found = stored(near_duplicates(docs, shingle, percent).select("row", "doc_id", "group"), "groups")
+    first = found.where("group is not null").groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    kept = first.select("first.row").union(found.where("group is null").select("row"))
+    return docs.join(small(stored(kept, "kept"), 16), "row", "left_semi").drop("row")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:

@@ -27,8 +27,8 @@ from corpus_bayes.llm.words import chunks
 
 LENGTH = 4096
 #: Lengths up to this share of a sequence count as small.
-SMALL = 1 / 16
-GROUPS = 256
+SMALL = 1 / 4
+GROUPS = 1024
 #: Words whose ids a Python worker keeps, at most.
 KEPT_WORDS = 1_000_000
 #: Pieces that one task numbers.
