@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_bayes.llm import mixing, packing, quality_model, quality_rules, secrets
+from corpus_bayes.llm import mixing, neighbours, packing, quality_model, quality_rules, secrets, token_counts, url_filters, web_archive
 from corpus_bayes.llm.near_duplicates import near_duplicates
 from corpus_bayes.llm.tables import read, stored
 
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: how many of each fixed pattern, a digest of
@@ -64,3 +66,28 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = quality_model.train(docs, read(spark, data_dir, "labels").where(~held_out))
     scored = quality_model.score(docs, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by path template."""
+    return url_filters.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces = token_counts.unigram_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.token_counts(read(spark, data_dir, "documents"), pieces)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back as a capture index. The
+    pages have no dates; their numbers stand for seconds of one crawl."""
+    crawled = F.timestamp_seconds(F.lit(1767225600) + F.coalesce("page_id", F.lit(0)))
+    path = web_archive.write_archives(read(spark, data_dir, "pages").withColumn("captured_at", crawled))
+    return web_archive.read_captures(spark, path)
