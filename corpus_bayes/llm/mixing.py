@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_bayes.llm.tables import small, stored
+from corpus_bayes.llm.tables import in_small_batches, small, stored
 from corpus_bayes.llm.words import WORD, mix
 
 WEIGHTS = (5, 2, 1)
@@ -180,5 +180,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
             rows = batch.drop_columns(["taken"]).take(pa.array(np.repeat(np.arange(len(parts)), [len(p) for p in parts])))
             yield rows.set_column(at, rows.schema.field(at), pa.array([t for p in parts for t in p], rows.schema.field(at).type))
 
-    rows = rows.select(*columns.names, "taken").mapInArrow(run, columns)
+    rows = in_small_batches(rows).select(*columns.names, "taken").mapInArrow(run, columns)
     return rows.withColumn("n_chars", F.length("text").cast(columns["n_chars"].dataType)) if "n_chars" in columns.names else rows

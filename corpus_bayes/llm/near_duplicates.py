@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_bayes.llm.components import connected_components
-from corpus_bayes.llm.tables import small, stored
+from corpus_bayes.llm.tables import in_small_batches, small, stored
 from corpus_bayes.llm.words import chunks, mix, shingles, word_hashes
 
 BANDS = 24
@@ -120,7 +120,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 ], ["row", "doc_id", "n_shingles", "node", "registers"])
 
     row = F.col("row") if "row" in docs.columns else F.lit(None)
-    return docs.select("doc_id", "text", row.cast("long").alias("row")).mapInArrow(run, "row long, doc_id long, n_shingles long, node long, registers binary")
+    return in_small_batches(docs).select("doc_id", "text", row.cast("long").alias("row")).mapInArrow(run, "row long, doc_id long, n_shingles long, node long, registers binary")
 
 
 def _likely(pairs: DataFrame, least: float) -> DataFrame:

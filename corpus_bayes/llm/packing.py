@@ -16,14 +16,15 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_bayes.llm.tables import small, stored
-from corpus_bayes.llm.words import chunks
+from corpus_bayes.llm.tables import in_small_batches, small, stored
+from corpus_bayes.llm.words import chunks, cut_words
 
 LENGTH = 4096
 #: Lengths up to this share of a sequence count as small.
@@ -31,6 +32,8 @@ SMALL = 1 / 4
 GROUPS = 1024
 #: Words whose ids a Python worker keeps, at most.
 KEPT_WORDS = 1_000_000
+#: Words that are encoded at once.
+ENCODED_WORDS = 5_000
 #: Pieces that one task numbers.
 RUN = 100_000
 
@@ -43,30 +46,58 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        # whether a word of ASCII letters is one lower-cased unit for the model,
+        # which then needs no normalising, and is apart from a mark behind it
+        one = self._encode(["Words", "MARK,", ",", "."])
+        self.plain = one[0] == self._letters(b"words") and one[1] == self._letters(b"mark") + one[2]
+        self.marks = {b",": one[2], b".": one[3]}
         self.clear()
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, word: bytes) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.decode())]
+
     def clear(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[int, int] = {}  # by 64-bit hash
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        found: list[list[int]] = [[]] * len(words)
+        other = []
+        for i, word in enumerate(words):
+            if self.plain and word.isalpha():  # of bytes: ASCII letters only
+                found[i] = self._letters(word.lower())
+            elif self.plain and word[:-1].isalpha() and word[-1:] in self.marks:
+                found[i] = self._letters(word[:-1].lower()) + self.marks[word[-1:]]
+            else:
+                other.append(i)
+        for at in range(0, len(other), ENCODED_WORDS):
+            some = other[at : at + ENCODED_WORDS]
+            for i, ids in zip(some, self._encode([words[i].decode() for i in some]), strict=True):
+                found[i] = ids
+        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)))
+        self.ids = np.concatenate((self.ids, np.array(list(chain.from_iterable(found)), np.uint32)))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; NULL has none."""
         if len(self.known) > KEPT_WORDS:
             self.clear()
-        # bytes.split() cuts at the six ASCII white-space characters only
-        words = [(text or "").encode().split() for text in texts]
-        new = [w for w in {w for text in words for w in text} if w not in self.known]
+        data, begin, end, hashes, bounds = cut_words(texts, False)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, raw = distinct.tolist(), data.tobytes()
+        new = [i for i, h in enumerate(distinct) if h not in self.known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for f in found for i in f), np.uint32)))
-        out = []
-        for text in words:
-            at = np.fromiter(map(self.known.__getitem__, text), np.int64, len(text))
-            start, size = self.starts[at], self.starts[at + 1] - self.starts[at]
-            shift = np.repeat(start - (np.cumsum(size) - size), size)
-            out.append(self.ids[shift + np.arange(len(shift))])
-        return out
+            self._learn([distinct[i] for i in new], [raw[a:b] for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+        at = np.array([self.known[h] for h in distinct], np.int64)[which]
+        start, size = self.starts[at], self.starts[at + 1] - self.starts[at]
+        stop = np.cumsum(size)
+        ids = self.ids[np.repeat(start - (stop - size), size) + np.arange(size.sum())]
+        stop = np.concatenate(([0], stop))[bounds]
+        return [ids[a:b] for a, b in zip(stop[:-1], stop[1:], strict=True)]
 
 
 @lru_cache(1)
@@ -88,16 +119,16 @@ def pieces(docs: DataFrame, tokenizer_path: str, end: int = 1, length: int = LEN
     def run(batches):
         encoder = _word_ids(tokenizer)
         for batch in batches:
-            for a, b in chunks(batch.column(1)):
+            for a, b in chunks(batch.column(1), 1 << 20):
                 rows = []
-                for doc_id, ids in zip(batch.column(0).slice(a, b - a).to_pylist(), encoder.encode(batch.column(1).slice(a, b - a).to_pylist()), strict=True):
+                for doc_id, ids in zip(batch.column(0).slice(a, b - a).to_pylist(), encoder.encode(batch.column(1).slice(a, b - a)), strict=True):
                     ids = np.append(ids, end).astype("<u4")
                     for at in range(0, len(ids), length):
                         part = ids[at : at + length]
                         rows.append((doc_id, at // length, at, len(part), zlib.crc32(part.tobytes()), part))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE.types, strict=True)], schema=_PIECE)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 _PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))])

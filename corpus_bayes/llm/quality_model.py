@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from corpus_bayes.llm.tables import in_small_batches
 from corpus_bayes.llm.words import chunks, mix, word_hashes
 
 BITS = 18
@@ -134,4 +135,4 @@ def score(docs: DataFrame, weights: np.ndarray, column: str = "score") -> DataFr
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.float64())], [*part.schema.names, column])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
+    return in_small_batches(docs).mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))

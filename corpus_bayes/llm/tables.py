@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpus_bayes.session import fresh_dir, table_path
 
 BROADCAST_BYTES = 32 << 20
+BATCH_ROWS = 500
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,10 @@ def small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after setting its session's Arrow batches to few enough rows that
+    whole texts, long ones included, fit a Python worker's memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df

@@ -11,14 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from corpus_bayes.llm.tables import in_small_batches
 from corpus_bayes.llm.words import chunks
 
 #: Words whose counts a Python worker keeps, at most.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 500_000
 START = "▁"  # stands for the white space before a word
 
 
@@ -77,7 +79,7 @@ def token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
                 words = [(text or "").encode().split() for text in batch.column(1).slice(a, b - a).to_pylist()]
                 if len(known) > KEPT_WORDS:
                     known.clear()
-                new = {w for text in words for w in text if w not in known}
+                new = set(chain.from_iterable(words)).difference(known)
                 found = count_tokens((START + w.decode() for w in new), pieces, longest)
                 known.update((w[1:].encode(), n) for w, n in found.items())
                 yield pa.RecordBatch.from_arrays([
@@ -85,4 +87,4 @@ def token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
                     pa.array([sum(map(known.__getitem__, text)) for text in words], pa.int64()),
                 ], ["doc_id", "n_words", "n_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, n_tokens long")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, n_tokens long")

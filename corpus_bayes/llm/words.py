@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -42,9 +42,10 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _codes() -> np.ndarray:
+def _codes(fold: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64))
-    codes[65:91] = codes[97:123]
+    if fold:
+        codes[65:91] = codes[97:123]
     return codes
 
 
@@ -67,20 +68,18 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the bounds of each text's words:
-    those of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``.
-
-    ``A-Z`` count as ``a-z``. NULL texts have no words."""
-    if len(texts) == 0:
-        return np.empty(0, np.uint64), np.zeros(1, np.int64)
+def cut_words(texts: pa.Array, fold: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of some texts: the texts' bytes, where each word starts and
+    ends in them, its hash, and the bounds of each text's words. ``fold`` makes
+    ``A-Z`` count as ``a-z``."""
+    none = np.empty(0, np.int64)
     texts = texts.fill_null("")
-    at = _offsets(texts)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
+    at = _offsets(texts) if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]] if len(texts) else np.empty(0, np.uint8)
     at = at - at[0]
     n = len(data)
     if n == 0:
-        return np.empty(0, np.uint64), np.zeros(len(at), np.int64)
+        return data, none, none, np.empty(0, np.uint64), np.zeros(len(at), np.int64)
     inside = ~_SPACE[data]
     cut = np.zeros(n + 1, bool)  # a text begins here
     cut[at] = True
@@ -90,8 +89,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(inside & ~after) + 1
     power, inverse = _powers(max(16, int(n - 1).bit_length()))
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_codes()[data] * power[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, at)
+    np.cumsum(_codes(fold)[data] * power[:n], out=total[1:])
+    return data, starts, ends, mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, at)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, ``A-Z`` folded, and the bounds of each
+    text's words: those of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``.
+    NULL texts have no words."""
+    return cut_words(texts, True)[3:]
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
