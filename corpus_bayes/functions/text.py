@@ -62,8 +62,7 @@ def drop_words(words: Column, stop_words: Iterable[str]) -> Column:
     stop = sorted(set(stop_words))
     if not stop:
         return words
-    stop_array = F.array(*[F.lit(w) for w in stop])
-    return F.filter(words, lambda w: ~F.array_contains(stop_array, w))
+    return F.filter(words, lambda w: ~w.isin(stop))
 
 
 def join_words(words: Column) -> Column:

@@ -38,8 +38,6 @@ from corpus_bayes.operators.vocabulary import class_word_stats, vocabulary_from_
 # Scores within this relative margin of the best count as a tie; ties go to
 # the lowest class.
 TIE_TOLERANCE = 1e-11
-# Largest number of classes a model may have (the class table lives on the driver).
-MAX_CLASSES = 10_000
 # Default size limit for broadcasting the per-word likelihood table.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -347,11 +345,8 @@ def _classes_from_stats(stats: DataFrame, counts: DataFrame) -> list[ClassStats]
     rows = (
         doc_counts.join(token_totals, "label", "left")
         .select("label", "n_docs", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"))
-        .limit(MAX_CLASSES + 1)
         .collect()
     )
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
     if any(r["label"] is None for r in rows):
         raise ValueError("training labels must not be NULL")
     return sorted((ClassStats(r["label"], int(r["n_docs"]), int(r["n_tokens"])) for r in rows), key=lambda c: c.label)

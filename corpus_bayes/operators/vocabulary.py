@@ -63,7 +63,8 @@ def word_stats(stats: DataFrame) -> DataFrame:
 def word_frequency(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Total occurrences of every token over all documents."""
     return (
-        docs.select(F.explode(tokens_col).alias("word"))
+        docs.select(F.explode_outer(tokens_col).alias("word"))
+        .where("word is not null")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
@@ -109,7 +110,7 @@ def build_vocabulary(
     rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Vocabulary of ``docs`` (one row per document) without class labels."""
-    exploded = docs.select(F.col(id_col), F.posexplode(tokens_col).alias("pos", "word"))
+    exploded = docs.select(F.col(id_col), F.posexplode_outer(tokens_col).alias("pos", "word")).where("word is not null")
     per_doc = exploded.groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("pos"))
     words = (
         per_doc.groupBy("word")

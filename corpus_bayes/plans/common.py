@@ -17,7 +17,7 @@ from corpus_bayes.functions.labels import binary_label
 from corpus_bayes.functions.text import preprocess_tokens
 from corpus_bayes.operators.corpus import dedupe
 from corpus_bayes.operators.model import NaiveBayesModel, train
-from corpus_bayes.session import table_path
+from corpus_bayes.session import fresh_dir, table_path
 
 TRAIN = "train"
 TEST = "test"
@@ -88,19 +88,14 @@ def predictions(model: NaiveBayesModel, docs: DataFrame, keep: Iterable[str] = (
 
 
 
-# Largest result that a job materialises before releasing its caches.
-MAX_SMALL_RESULT_ROWS = 100_000
-
-
 def small_result(df: DataFrame, *cached) -> DataFrame:
-    """Materialise a small, bounded result (a report with one row per class
-    or per metric), then release the cached inputs it was computed from, so
+    """Write a report (one row per class or metric) to the shared folder and
+    read it back, then release the cached inputs it was computed from, so
     a long-lived session does not keep corpus-sized caches of finished jobs.
     ``cached`` holds DataFrames or models (anything with ``unpersist``)."""
-    rows = df.limit(MAX_SMALL_RESULT_ROWS + 1).collect()
-    if len(rows) > MAX_SMALL_RESULT_ROWS:
-        raise ValueError("result too large to materialise")
-    out = df.sparkSession.createDataFrame(rows, df.schema)
+    path = fresh_dir(df.sparkSession, "report")
+    df.write.parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
     for c in cached:
         c.unpersist()
     return out

@@ -26,15 +26,10 @@ from corpus_bayes.plans.common import (
     unique_messages,
 )
 
-# Largest stop-word list accepted; the list is a parameter, not data.
-MAX_STOP_WORDS = 100_000
-
 
 def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
     """The caller-supplied stop words, as stored (no trimming or folding)."""
-    rows = read_table(spark, data_dir, "stop_words").select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
+    rows = read_table(spark, data_dir, "stop_words").select("word").distinct().collect()
     return sorted(r["word"] for r in rows if r["word"] is not None)
 
 

@@ -63,11 +63,10 @@ def ingest_corpus_files(spark: SparkSession, data_dir: str, output_dir: str | No
     records = dialect.labelled_records(lines)
     numbered = dense_index(records, ["landed_at", "file_name", "line_no"], "doc_id")
     corpus = numbered.select("doc_id", "file_name", "line_no", "raw_label", "text", "label")
-    corpus.write.mode("overwrite").parquet(os.path.join(out, "corpus"))
-    written = spark.read.parquet(os.path.join(out, "corpus"))
-    if written.isEmpty():
+    if records.isEmpty():  # before the corpus of an earlier delivery is replaced
         raise ValueError("no landed file yields a valid record")
-    return written
+    corpus.write.mode("overwrite").parquet(os.path.join(out, "corpus"))
+    return spark.read.parquet(os.path.join(out, "corpus"))
 
 
 def corpus_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +102,11 @@ def merge_corpus_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     lines = _lines(spark, data_dir, "csv_lines").select("file_name", "line_no", "line")
     merged, columns, failures = merge_files(lines, CORPUS_FILE_COLUMNS)
     merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    for r in failures.orderBy("file_name").limit(1000).collect():
-        log.warning("landed file %s skipped: %s", r["file_name"], r["reason"])
+    failed = fresh_dir(spark, "failed-files")
+    failures.write.parquet(failed)
+    log.warning("landed files skipped: %s, listed in %s", spark.read.parquet(failed).count(), failed)
     out = output_dir or fresh_dir(spark, "merged")
-    write_csv(merged.drop("file_name", "record_no").select(*columns), out)
+    write_csv(merged, out)
     if merged.isEmpty():
         raise ValueError("no landed file is readable")
     return merged

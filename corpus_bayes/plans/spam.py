@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpus_bayes.functions.labels import normalized_sender, utc_month
+from corpus_bayes.functions.labels import binary_label, normalized_sender, utc_month
 from corpus_bayes.operators import evaluation as ev
 from corpus_bayes.operators.features import row_indexed, term_counts, triplets
 from corpus_bayes.operators.model import NaiveBayesModel, train, update
@@ -55,9 +55,9 @@ def _stored_model(spark: SparkSession, model: NaiveBayesModel, name: str) -> Nai
 
 # ------------------------------------------------------------- model parts
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training messages per class, whatever their text."""
-    model, _ = spam_model(spark, data_dir)
-    return model.class_table().select("label", "n_docs")
+    """Training messages per class, whatever their text, which is not read."""
+    docs = unique_messages(spark, data_dir, ["raw_label"], [TRAIN])
+    return docs.groupBy(binary_label("raw_label").alias("label")).agg(F.count("*").alias("n_docs"))
 
 
 def class_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,9 @@ def class_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_log_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed natural-log class priors."""
-    model, _ = spam_model(spark, data_dir)
-    return model.class_table().select("label", "log_prior")
+    everything = Window.partitionBy()  # one row per class
+    share = F.col("n_docs") / F.sum("n_docs").over(everything)
+    return class_counts(spark, data_dir).select("label", F.log(share).alias("log_prior"))
 
 
 def feature_log_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def _evaluate_variants(
 
 
 def _metric_values(m, names=("accuracy", "precision", "recall", "f1")):
-    return tuple(m[k] if m is not None else None for k in names)
+    return tuple(m[k] if m is not None else float("nan") for k in names)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:

@@ -47,7 +47,8 @@ def export_triplets(
     try:
         n_batches_row = batched.agg(F.max("batch").alias("m")).first()
         last = -1 if n_batches_row["m"] is None else int(n_batches_row["m"])
-        todo = [b for b in range(last + 1) if b not in _done(spark, out)]
+        done = _done(spark, out)
+        todo = [b for b in range(last + 1) if b not in done]
         jobs = 0
         for start in range(0, len(todo), batches_per_job):
             if stop_after_jobs is not None and jobs >= stop_after_jobs:

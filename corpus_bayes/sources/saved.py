@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_bayes.session import fresh_dir
 from corpus_bayes.sources.dialect import cell_count, first_of_two, second_of_two, strip_trailing_cr
 
 log = logging.getLogger(__name__)
@@ -49,11 +50,12 @@ def _failed_files(bad: DataFrame) -> DataFrame:
     )
 
 
-def _report(failed: DataFrame, what: str, limit: int = 1000) -> list:
-    rows = failed.orderBy("file_name").limit(limit).collect()
-    for r in rows:
-        log.warning("%s %s rejected: first bad line %s (%s bad lines)", what, r["file_name"], r["first_bad_line"], r["n_bad"])
-    return rows
+def _report(failed: DataFrame, what: str) -> str:
+    """Write all failed files to a table and log where it is."""
+    path = fresh_dir(failed.sparkSession, "failed-files")
+    failed.write.parquet(path)
+    log.warning("%ss rejected: %s, listed in %s", what, failed.sparkSession.read.parquet(path).count(), path)
+    return path
 
 
 def _int_cell(text_col: str, pattern: str, group: int):
@@ -182,7 +184,7 @@ def read_features_strict(lines: DataFrame, report: bool = True) -> DataFrame:
     vectors = entries.groupBy("file_name", "vectorIndex").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("features")
     )
-    extent = good.groupBy("file_name").agg(F.max("vectorIndex").alias("_max"))
+    extent = good.groupBy("file_name").agg(F.max("vectorIndex").alias("_max")).where("_max >= 0")
     chunk = F.lit(_RANGE_CHUNK).cast("bigint")
     # Chunk starts are spread over tasks before each chunk is expanded, so a
     # file with a huge id range is enumerated by many tasks.

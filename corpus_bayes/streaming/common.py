@@ -45,9 +45,6 @@ CSV_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# How far behind the newest load time a first delivery may still arrive.
-DEFAULT_LOAD_DELAY = "7 days"
-
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files landing in ``source_dir``, oldest
@@ -58,10 +55,10 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file
     return reader.parquet(source_dir)
 
 
-def unique_arrivals(stream: DataFrame, key: str = "msg_id", time_col: str = "loaded_at", delay: str = DEFAULT_LOAD_DELAY) -> DataFrame:
-    """Drop re-delivered copies: one row per (key, time) under a watermark
-    on ``time_col``, so expired keys leave the state store."""
-    return stream.withWatermark(time_col, delay).dropDuplicates([key, time_col])
+def unique_arrivals(stream: DataFrame, key: str = "msg_id") -> DataFrame:
+    """Drop re-delivered copies. Seen keys stay in the checkpointed state, so a
+    first delivery counts however late it arrives."""
+    return stream.dropDuplicates([key])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

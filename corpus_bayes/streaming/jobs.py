@@ -234,14 +234,13 @@ def stream_ingest_corpus_files(
     """Ingest landed corpus files as they arrive: valid records are appended
     to the corpus table, rejected lines to the quarantine table.
 
-    A file offered again repeats its (file_name, line_no, landed_at) keys and
-    is dropped by the de-duplication state; the file source's log in the
+    A file offered again repeats its (file_name, line_no) keys and is
+    dropped, whatever its landing time, by the de-duplication state; the file source's log in the
     checkpoint records which files were taken. Returns (corpus, quarantine)."""
     checkpoint, corpus, quarantine = _paths(work_dir, "checkpoint", "corpus", "quarantine")
     lines = (
         file_stream(spark, source_dir, CSV_LINE_SCHEMA, files_per_trigger)
-        .withWatermark("landed_at", "1 day")
-        .dropDuplicates(["file_name", "line_no", "landed_at"])
+        .dropDuplicates(["file_name", "line_no"])
     )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
