@@ -15,7 +15,6 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,8 +29,8 @@ LENGTH = 4096
 #: Lengths up to this share of a sequence count as small.
 SMALL = 1 / 4
 GROUPS = 1024
-#: Words whose ids a Python worker keeps, at most.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a task keeps, give or take a batch.
+KEPT_WORDS = 400_000
 #: Words that are encoded at once.
 ENCODED_WORDS = 5_000
 #: Pieces that one task numbers.
@@ -100,12 +99,6 @@ class WordIds:
         return [ids[a:b] for a, b in zip(stop[:-1], stop[1:], strict=True)]
 
 
-@lru_cache(1)
-def _word_ids(tokenizer: str) -> WordIds:
-    """One encoder per Python worker, which later tasks find filled."""
-    return WordIds(tokenizer)
-
-
 def pieces(docs: DataFrame, tokenizer_path: str, end: int = 1, length: int = LENGTH) -> DataFrame:
     """The token ids of each whole text of ``docs (doc_id, text)`` with ``end``
     behind them, cut into pieces only where they exceed ``length``.
@@ -117,7 +110,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end: int = 1, length: int = LEN
         tokenizer = file.read()
 
     def run(batches):
-        encoder = _word_ids(tokenizer)
+        encoder = WordIds(tokenizer)  # its words go when the task ends
         for batch in batches:
             for a, b in chunks(batch.column(1), 1 << 20):
                 rows = []
