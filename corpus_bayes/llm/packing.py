@@ -12,6 +12,7 @@ the plan by a join.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -19,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,66 +39,93 @@ ENCODED_WORDS = 5_000
 RUN = 100_000
 
 
+def _is(*ranges: tuple[int, int]) -> np.ndarray:
+    return np.isin(np.arange(256), [c for a, b in ranges for c in range(a, b + 1)])
+
+
+#: Words of these letters, ASCII and Latin-1, are the same in every normal form.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_ASCII_LETTER = _is((65, 90), (97, 122))
+_SECOND = _is((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF))  # of a Latin-1 letter, behind 0xC3
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Byte-level vocabularies write a visible byte as itself, others from 256 on.
+_BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
+
+def letter_joints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where letters meet marks or digits inside words. Words with an apostrophe
+    or a character beyond ASCII and Latin-1 letters stay whole."""
+    second = np.zeros(len(data), bool)
+    second[1:] = (data[:-1] == 0xC3) & _SECOND[data[1:]]
+    letter = _ASCII_LETTER[data] | second
+    letter[:-1] |= second[1:]
+    whole = np.concatenate(([0], np.cumsum((data >= 0x80) & ~letter | (data == ord("'")))))
+    at = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    word = np.searchsorted(starts, at, side="right") - 1
+    at, word = at[word >= 0], word[word >= 0]
+    start, end = starts[word], ends[word]
+    return at[(at > start) & (at < end) & (whole[end] == whole[start])]
+
+
 class WordIds:
     """Token ids of texts under a tokenizer that never joins text across white
-    space: every distinct word is encoded once."""
+    space: every distinct word, or run of letters in it, is encoded once."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        # whether a word of ASCII letters is one lower-cased unit for the model,
-        # which then needs no normalising, and is apart from a mark behind it
-        one = self._encode(["Words", "MARK,", ",", "."])
-        self.plain = one[0] == self._letters(b"words") and one[1] == self._letters(b"mark") + one[2]
-        self.marks = {b",": one[2], b".": one[3]}
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        # whether letters are lower-cased and apart from marks and digits
+        whole, marks = self._encode(["WörD$,1É", "$,1"])
+        self.plain = whole == self._letters("wörd") + marks + self._letters("é")
         self.clear()
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _letters(self, word: bytes) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.decode())]
+    def _letters(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTES)
+        return [t.id for t in self.model.tokenize(word)]
 
     def clear(self) -> None:
         self.known: dict[int, int] = {}  # by 64-bit hash
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
-        found: list[list[int]] = [[]] * len(words)
-        other = []
-        for i, word in enumerate(words):
-            if self.plain and word.isalpha():  # of bytes: ASCII letters only
-                found[i] = self._letters(word.lower())
-            elif self.plain and word[:-1].isalpha() and word[-1:] in self.marks:
-                found[i] = self._letters(word[:-1].lower()) + self.marks[word[-1:]]
-            else:
-                other.append(i)
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        found = [self._letters(w.lower()) if self.plain and LETTERS.fullmatch(w) else None for w in words]
+        other = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(other), ENCODED_WORDS):
             some = other[at : at + ENCODED_WORDS]
-            for i, ids in zip(some, self._encode([words[i].decode() for i in some]), strict=True):
+            for i, ids in zip(some, self._encode([words[i] for i in some]), strict=True):
                 found[i] = ids
         self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)))
-        self.ids = np.concatenate((self.ids, np.array(list(chain.from_iterable(found)), np.uint32)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; NULL has none."""
         if len(self.known) > KEPT_WORDS:
             self.clear()
-        data, begin, end, hashes, bounds = cut_words(texts, False)
+        # texts that spell out a special token are encoded whole
+        special = np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), self.special)) if self.special else []
+        data, begin, end, hashes, bounds = cut_words(texts, self.plain, letter_joints if self.plain else None)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         distinct, raw = distinct.tolist(), data.tobytes()
         new = [i for i, h in enumerate(distinct) if h not in self.known]
         if new:
-            self._learn([distinct[i] for i in new], [raw[a:b] for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+            self._learn([distinct[i] for i in new], [raw[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
         at = np.array([self.known[h] for h in distinct], np.int64)[which]
         start, size = self.starts[at], self.starts[at + 1] - self.starts[at]
         stop = np.cumsum(size)
         ids = self.ids[np.repeat(start - (stop - size), size) + np.arange(size.sum())]
         stop = np.concatenate(([0], stop))[bounds]
-        return [ids[a:b] for a, b in zip(stop[:-1], stop[1:], strict=True)]
+        out = [ids[a:b] for a, b in zip(stop[:-1], stop[1:], strict=True)]
+        for i in special:
+            out[i] = np.array(self._encode([texts[int(i)].as_py()])[0], np.uint32)
+        return out
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, end: int = 1, length: int = LENGTH) -> DataFrame:

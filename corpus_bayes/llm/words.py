@@ -7,7 +7,7 @@ another character, so words can be cut and folded to lower case on the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -68,10 +68,13 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def cut_words(texts: pa.Array, fold: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cut_words(
+    texts: pa.Array, fold: bool, joints: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words of some texts: the texts' bytes, where each word starts and
     ends in them, its hash, and the bounds of each text's words. ``fold`` makes
-    ``A-Z`` count as ``a-z``."""
+    ``A-Z`` count as ``a-z``. ``joints`` gets bytes, starts and ends, and names
+    places inside words where they are cut further."""
     none = np.empty(0, np.int64)
     texts = texts.fill_null("")
     at = _offsets(texts) if len(texts) else np.zeros(1, np.int64)
@@ -87,6 +90,9 @@ def cut_words(texts: pa.Array, fold: bool) -> tuple[np.ndarray, np.ndarray, np.n
     after = np.concatenate((inside[1:], [False])) & ~cut[1:]
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
+    if joints:
+        more = joints(data, starts, ends)
+        starts, ends = np.sort(np.concatenate((starts, more))), np.sort(np.concatenate((ends, more)))
     power, inverse = _powers(max(16, int(n - 1).bit_length()))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_codes(fold)[data] * power[:n], out=total[1:])
