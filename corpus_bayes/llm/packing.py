@@ -16,7 +16,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ LENGTH = 4096
 #: Lengths up to this share of a sequence count as small.
 SMALL = 1 / 4
 GROUPS = 1024
-#: Words whose ids a task keeps, give or take a batch.
+#: Words whose ids a Python worker keeps, some 40 bytes each, give or take a batch.
 KEPT_WORDS = 400_000
 #: Words that are encoded at once.
 ENCODED_WORDS = 5_000
@@ -47,9 +47,12 @@ def _is(*ranges: tuple[int, int]) -> np.ndarray:
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _ASCII_LETTER = _is((65, 90), (97, 122))
 _SECOND = _is((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF))  # of a Latin-1 letter, behind 0xC3
-_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-#: Byte-level vocabularies write a visible byte as itself, others from 256 on.
-_BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+#: Byte-level vocabularies write a visible byte as itself, others from 256 on;
+#: the space, which parts words here, stays.
+_BYTES = np.arange(256, dtype="<u4")
+_HIDDEN = ~_is((33, 126), (161, 172), (174, 255))
+_BYTES[_HIDDEN] = 256 + np.arange(_HIDDEN.sum())
+_BYTES[32] = 32
 
 
 def letter_joints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,62 +75,86 @@ class WordIds:
     space: every distinct word, or run of letters in it, is encoded once."""
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.model = self.tokenizer.model
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        # letters that need no more than lower case go to the model as they are
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
+        self.last[[i for t, i in self.tokenizer.get_vocab().items() if end and t.endswith(end)]] = True
         # whether letters are lower-cased and apart from marks and digits
-        whole, marks = self._encode(["WörD$,1É", "$,1"])
-        self.plain = whole == self._letters("wörd") + marks + self._letters("é")
+        whole, marks = (e.tolist() for e in self._encode(["WörD$,1É", "$,1"]))
+        self.plain = bool(end) and whole == [*self._letters(["WörD"])[0].tolist(), *marks, *self._letters(["É"])[0].tolist()]
         self.clear()
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _letters(self, word: str) -> list[int]:
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTES)
-        return [t.id for t in self.model.tokenize(word)]
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of runs of letters, and how many each has."""
+        text = _BYTES[np.frombuffer(" ".join(words).lower().encode(), np.uint8)].tobytes().decode("utf-32-le")
+        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.last[ids]) + 1, prepend=0)
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}  # by 64-bit hash
-        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [self._letters(w.lower()) if self.plain and LETTERS.fullmatch(w) else None for w in words]
-        other = [i for i, ids in enumerate(found) if ids is None]
-        for at in range(0, len(other), ENCODED_WORDS):
-            some = other[at : at + ENCODED_WORDS]
-            for i, ids in zip(some, self._encode([words[i] for i in some]), strict=True):
-                found[i] = ids
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int64)  # of known words, by hash
+        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)  # by number
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Keeps the ids of new words and returns the words' numbers."""
+        plain = np.array([self.plain and LETTERS.fullmatch(w) is not None for w in words], bool)
+        order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), ENCODED_WORDS):
+            some = order[at : at + ENCODED_WORDS]
+            letters, other = [words[i] for i in some if plain[i]], [words[i] for i in some if not plain[i]]
+            if letters:
+                found, size = self._letters(letters)
+                ids.append(found)
+                sizes.append(size)
+            if other:
+                found = self._encode(other)
+                ids.extend(found)
+                sizes.append(np.array([len(f) for f in found], np.int64))
+        number = np.empty(len(words), np.int64)
+        number[order] = len(self.starts) - 1 + np.arange(len(words))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))))
+        self.ids = np.concatenate(ids)
+        return number
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; NULL has none."""
-        if len(self.known) > KEPT_WORDS:
+        if len(self.hashes) > KEPT_WORDS:
             self.clear()
         # texts that spell out a special token are encoded whole
         special = np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), self.special)) if self.special else []
         data, begin, end, hashes, bounds = cut_words(texts, self.plain, letter_joints if self.plain else None)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        distinct, raw = distinct.tolist(), data.tobytes()
-        new = [i for i, h in enumerate(distinct) if h not in self.known]
-        if new:
-            self._learn([distinct[i] for i in new], [raw[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
-        at = np.array([self.known[h] for h in distinct], np.int64)[which]
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            raw, at = data.tobytes(), np.searchsorted(self.hashes, distinct[new])
+            numbers = self._learn([raw[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+            self.hashes, self.numbers = np.insert(self.hashes, at, distinct[new]), np.insert(self.numbers, at, numbers)
+        at = self.numbers[np.searchsorted(self.hashes, distinct)][which]
         start, size = self.starts[at], self.starts[at + 1] - self.starts[at]
         stop = np.cumsum(size)
         ids = self.ids[np.repeat(start - (stop - size), size) + np.arange(size.sum())]
         stop = np.concatenate(([0], stop))[bounds]
         out = [ids[a:b] for a, b in zip(stop[:-1], stop[1:], strict=True)]
         for i in special:
-            out[i] = np.array(self._encode([texts[int(i)].as_py()])[0], np.uint32)
+            out[i] = self._encode([texts[int(i)].as_py()])[0]
         return out
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    return WordIds(tokenizer)
+
+
 def pieces(docs: DataFrame, tokenizer_path: str, end: int = 1, length: int = LENGTH) -> DataFrame:
     """The token ids of each whole text of ``docs (doc_id, text)`` with ``end``
     behind them, cut into pieces only where they exceed ``length``.
@@ -139,7 +166,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end: int = 1, length: int = LEN
         tokenizer = file.read()
 
     def run(batches):
-        encoder = WordIds(tokenizer)  # its words go when the task ends
+        encoder = word_ids(tokenizer)
         for batch in batches:
             for a, b in chunks(batch.column(1), 1 << 20):
                 rows = []
