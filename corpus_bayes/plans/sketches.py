@@ -47,9 +47,10 @@ def approx_word_frequency(
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: exact message count and estimated distinct tokens."""
     docs = unique_messages(spark, data_dir, ["dataset", "text"])
-    per_doc = docs.select("dataset", F.explode_outer(preprocess_tokens("text")).alias("word"), "msg_id")
-    return per_doc.groupBy("dataset").agg(
-        F.count_distinct("msg_id").alias("n_messages"),
+    words = docs.select("dataset", F.posexplode_outer(preprocess_tokens("text")).alias("pos", "word"))
+    # every message has one row at position 0, or one without a position
+    return words.groupBy("dataset").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_messages"),
         F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_words"),
     )
 

@@ -318,12 +318,12 @@ def probability_calibration(spark: SparkSession, data_dir: str, bins: int = 10)
     model, _ = spam_model(spark, data_dir)
     docs = _test_docs(spark, data_dir)
     scored = model.score(docs, keep=["label"])
-    probs = model.probabilities(scored.drop("label")).filter(F.col("label") == 1).select(
-        "msg_id", F.col("probability").alias("p_spam")
-    )
-    joined = scored.select("msg_id", "label").join(probs, "msg_id")
+    best = model.best_score_expr()
+    shares = {c.label: F.exp(F.col(f"score_{i}") - best) for i, c in enumerate(model.classes)}
+    p_spam = shares.get(1, F.lit(0.0)) / sum(shares.values(), F.lit(0.0))
+    scored = scored.select("label", p_spam.alias("p_spam"))
     b = F.least(F.floor(F.col("p_spam") * bins), F.lit(bins - 1)).cast("int")
-    return joined.groupBy(b.alias("bin")).agg(
+    return scored.groupBy(b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("p_spam").alias("mean_probability"),
         F.avg(F.col("label").cast("double")).alias("spam_share"),
