@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from corpus_bayes.plans import review
+from corpus_bayes.plans import review, tuning
 
 
 @pytest.mark.parametrize(
@@ -26,3 +26,12 @@ def test_equals_reference_sql(spark, small_dir, job, sql, keys):
     for key, row in want.items():
         for a, b in zip(got[key], row, strict=True):
             assert a == (b if isinstance(b, str) else pytest.approx(b, abs=1e-9)), key
+
+
+def test_suspect_labels_are_the_errors_of_cross_validation(spark, small_dir):
+    rows = review.suspect_labels(spark, small_dir).collect()
+    folds = tuning.cross_validate(spark, small_dir).collect()
+    errors = {r["fold"]: round(r["n_test"] * (1 - r["accuracy"])) for r in folds}
+    assert {k: sum(r["fold"] == k for r in rows) for k in errors} == errors
+    assert len({r["msg_id"] for r in rows}) == len(rows) > 0
+    assert all(r["margin"] > 0 and r["prediction"] != r["label"] for r in rows)
