@@ -21,7 +21,7 @@ KINDS = ("assign", "access", "hex", "random")
 PATTERNS = {
     "assign": (
         r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2, 6, r"""(?i:passw|secret|token|api_?key)[a-z]*["']?\x20*[:=]""",
+        2, 6, r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]""",
     ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16}"),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24, r"[0-9a-f]{24}"),
