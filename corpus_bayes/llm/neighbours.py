@@ -4,6 +4,8 @@ A vector is represented by the order of its nearest pivots. Each shard of the
 index posts its vectors under these pivots, with their ranks. A query collects
 the postings of its own pivots, ranks the shard's vectors by the footrule
 distance of the two orders, and the best candidates are compared exactly.
+Equal vectors are one entry of the index, so that copies of a vector do not take
+the places of other candidates.
 """
 
 from __future__ import annotations
@@ -57,23 +59,37 @@ class PermutationIndex:
 
 
 def search(part: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best of one shard for one block of queries."""
+    """The ``k`` best of one shard for one block of queries. Each row of the shard
+    is a distinct vector with its ``vec_ids``, each query has one."""
     index, queries = part[~part["is_query"]], part[part["is_query"]]
     out = []
     if len(index) and len(queries):
-        ids, asked = index["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        found = PermutationIndex(np.stack(index["embedding"]).astype(float), ids)
+        ids, asked = index["vec_ids"].to_numpy(), queries["vec_ids"].str[0].to_numpy()
+        sizes = index["vec_ids"].str.len().to_numpy()
+        found = PermutationIndex(np.stack(index["embedding"]).astype(float), index["vec_ids"].str[0].to_numpy())
         vectors = np.stack(queries["embedding"]).astype(float)
         norms = np.sqrt((found.vectors * found.vectors).sum(axis=1))
         count = min(len(ids), max(LEAST_CANDIDATES, int(CANDIDATES * len(ids))) + 1)
         for query, vector, rows in zip(asked, vectors, found.candidates(unit(vectors), count), strict=True):
-            rows = rows[ids[rows] != query]
             score = (found.vectors[rows] * vector).sum(axis=1) / (norms[rows] * np.sqrt((vector * vector).sum()))
-            best = np.lexsort((ids[rows], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[rows][best], "score": score[best]}))
+            near, score = np.concatenate(ids[rows]), np.repeat(score, sizes[rows])
+            near, score = near[near != query], score[near != query]
+            best = np.lexsort((near, -score))[:k]
+            out.append(pd.DataFrame({"query_id": query, "vec_id": near[best], "score": score[best]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
 
 
+def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
+    """Each distinct embedding with its smallest ``vec_ids``, in order: enough for
+    ``k`` neighbours of any query, which may be one of them. A repeated vec_id
+    appears up to ``k`` times."""
+    copies = vectors.groupBy("embedding", "vec_id").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
+    smallest = Window.partitionBy("embedding").orderBy("vec_id")
+    copies = copies.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
+    ids = F.sort_array(F.flatten(F.collect_list(F.array_repeat("vec_id", F.col("copies")))))
+    return copies.groupBy("embedding").agg(ids.alias("vec_ids"))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors of ``vectors (vec_id, embedding)`` with the largest
     cosine to each of ``queries``, a selection of the same rows.
@@ -87,12 +103,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         return df.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
-    vectors, queries = stored(usable(vectors), "vectors"), stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
+    vectors = stored(distinct_vectors(usable(vectors), k), "vectors")
+    queries = stored(usable(queries).dropDuplicates(["vec_id"]).select(F.array("vec_id").alias("vec_ids"), "embedding"), "queries")
     shards, blocks = -(-vectors.count() // SHARD) or 1, -(-queries.count() // QUERIES) or 1
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int, is_query: bool) -> DataFrame:
-        return df.select("vec_id", "embedding", F.lit(is_query).alias("is_query"), F.size("embedding").alias("length"),
-                         F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).alias(own), F.explode(F.expr(f"sequence(0L, {copies - 1}L)")).alias(other))
+        return df.select("vec_ids", "embedding", F.lit(is_query).alias("is_query"), F.size("embedding").alias("length"),
+                         F.pmod(F.xxhash64("vec_ids", "embedding"), F.lit(parts)).alias(own), F.explode(F.expr(f"sequence(0L, {copies - 1}L)")).alias(other))
 
     both = dealt(vectors, "shard", shards, "block", blocks, False).unionByName(dealt(queries, "block", blocks, "shard", shards, True))
     found = both.groupBy("shard", "block", "length").applyInPandas(lambda part: search(part, k), "query_id long, vec_id long, score double")
