@@ -1,6 +1,7 @@
 """URL filters: fixed host and path rules, and a tree of path templates.
 
-Pages without a rule are judged by their host's path templates. Paths are first
+Pages without a rule are judged by their host's path templates, which learn from
+what the pages hold: those with little but symbols or links are bad. Paths are first
 counted by shape (numbers as ``<n>``), so a busy host is a few rows. Then the
 tree is walked from the root: segments that vary from page to page become the
 wildcard ``*``, and so do sibling branches whose labels do not differ
@@ -26,6 +27,11 @@ ERRORS = 3.0
 #: Pages that the overall share of bad labels counts for in a template.
 SMOOTHING = 10.0
 LEAST_BAD = 0.9
+#: Share of letters in the characters of a page's text, and words for each link,
+#: below which a page is bad.
+LEAST_LETTERS, WORDS_PER_LINK = 0.7, 3
+#: What a browser does not show as text; an open end reaches to the page's end.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)|</?[a-z!?][^>]*+(?:>|\z)"
 
 Rule = tuple[str, str]  # verdict ("block" or "allow") and "host/path"
 
@@ -51,6 +57,16 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def bad_page(html: Column) -> Column:
+    """Whether a page holds little but symbols or links, by counts over all of it;
+    NULL without text."""
+    text = F.regexp_replace(html, MARKUP, " ")
+    characters = F.length(F.regexp_replace(text, r"\s+", ""))
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    links, words = F.regexp_count(html, F.lit(r"(?i)<a\s")), F.regexp_count(text, F.lit(r"\S++"))
+    return F.when(characters > 0, (letters < LEAST_LETTERS * characters) | (words < WORDS_PER_LINK * links))
+
+
 def templates(shapes: DataFrame) -> DataFrame:
     """``shapes (host, segments, pages, labelled, bad)`` with each path's
     ``template``."""
@@ -77,24 +93,26 @@ def templates(shapes: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``pages (page_id, url)`` with host, path, ``rule`` (NULL if none fits),
-    ``template`` (NULL for pages with a rule) and ``verdict``.
+    """``pages (page_id, url, html)`` with host, path, ``rule`` (NULL if none
+    fits), ``template`` (NULL for pages with a rule) and ``verdict``.
 
-    The rules' own verdicts label the pages that the templates learn from.
-    Templates without labelled pages are allowed, and so are NULL URLs."""
+    ``bad_page`` labels the pages that the templates learn from, whether a rule
+    fits them or not; without a column ``html`` no page has a label. Templates
+    without labelled pages are allowed, and so are NULL URLs."""
+    bad = bad_page(F.col("html")) if "html" in pages.columns else F.lit(None).cast("boolean")
     host, path = split_url(F.col("url"))
-    pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"), bad.alias("bad"))
     pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([r for v, r in rules if v == "block"])
     shape = F.regexp_replace("path", "[0-9]+", "<n>")
     pages = pages.withColumn("segments", F.slice(F.filter(F.split(shape, "/"), lambda s: s != ""), 1, DEPTH))
     shapes = pages.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("rule").alias("labelled"), F.coalesce(F.sum(blocked.cast("long")), F.lit(0)).alias("bad"))
+        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     found = templates(shapes)
     overall = found.agg(F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
     bad = found.groupBy("host", "template").agg(((F.sum("bad") + SMOOTHING * overall) / (F.sum("labelled") + SMOOTHING)).alias("bad_share"))
     judged = stored(found.select("host", "segments", "template").join(bad, ["host", "template"]), "templates")
-    pages = pages.join(small(judged, 300), ["host", "segments"], "left")
+    pages = pages.drop("bad").join(small(judged, 300), ["host", "segments"], "left")
     verdict = F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow"))
     verdict = verdict.when(F.col("bad_share") >= LEAST_BAD, "block").otherwise("allow")
     return pages.select("page_id", "host", "path", "rule", verdict.alias("verdict"), F.when(F.col("rule").isNull(), F.col("template")).alias("template"))
