@@ -8,7 +8,8 @@ drops the hopeless ones, and the full shingle sets decide.
 
 Equal sets are one node from the start. Within a bucket of a band, members are
 compared with one central member only, so a group of copies costs a number of
-comparisons in proportion to its size. Members of the group that are not linked
+comparisons in proportion to its size. A member that the estimate sets far from the
+centre stays if it is near another member. Members of the group that are not linked
 with the centre are then compared by what they differ in from it, in blocks;
 only links that join groups are kept, never all pairs.
 """
@@ -124,16 +125,44 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs whose estimated similarity is at least ``least``."""
+    """Whether the estimated similarity of each pair is at least ``least``."""
     def run(batches):
         for batch in batches:
             if batch.num_rows:
                 x = {name: batch.column(name) for name in ("registers", "hub_registers", "n", "hub_n")}
                 a, b = (np.frombuffer(b"".join(x[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("registers", "hub_registers"))
-                keep = estimate(a, b, x["n"].to_numpy().astype(float), x["hub_n"].to_numpy().astype(float)) >= least
-                yield batch.select(["node", "hub"]).filter(pa.array(keep))
+                likely = estimate(a, b, x["n"].to_numpy().astype(float), x["hub_n"].to_numpy().astype(float)) >= least
+                yield batch.select(["node", "hub"]).append_column("likely", pa.array(likely))
 
-    return pairs.mapInArrow(run, "node long, hub long")
+    return pairs.mapInArrow(run, "node long, hub long, likely boolean")
+
+
+def _in_blocks(members: DataFrame, settled: str) -> DataFrame:
+    """The groups of ``members`` by hub in which not all are ``settled``. Large
+    groups are cut into blocks, and ``hub, i, j`` is each pair of blocks."""
+    groups = members.groupBy("hub").agg(F.count("*").alias("members"), F.bool_and(settled).alias("done"))
+    groups = groups.where("not done and members > 1").select("hub", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+    rows = members.join(groups, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    return rows.select(*members.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def pairs_to_compare(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """The ``pairs (node, hub)`` whose estimated similarity is at least ``least``,
+    and those of nodes that agree as much with another member of the hub's group."""
+    mine = nodes.select("node", F.col("n_shingles").alias("n"), "registers")
+    its = mine.toDF("hub", "hub_n", "hub_registers")
+    pairs = stored(_likely(pairs.join(mine, "node").join(its, "hub"), least), "estimates")
+
+    def run(members: pd.DataFrame) -> pd.DataFrame:
+        registers = np.frombuffer(b"".join(members["registers"]), np.uint16).reshape(-1, REGISTERS)
+        far = np.flatnonzero(~members["likely"].to_numpy(bool))
+        near = [x for x in far if np.count_nonzero(np.count_nonzero(registers == registers[x], axis=1) >= least * REGISTERS) > 1]
+        return members.iloc[near][["node", "hub"]]
+
+    rows = _in_blocks(pairs, "likely").join(nodes.select("node", "registers"), "node")
+    beside = rows.groupBy("hub", "i", "j").applyInPandas(run, "node long, hub long").distinct()
+    return pairs.where("likely").select("node", "hub").union(beside)
 
 
 def _compared(pairs: DataFrame, percent: int) -> DataFrame:
@@ -185,13 +214,8 @@ def links_beside_hub(members: pd.DataFrame, percent: int) -> list[tuple[int, int
 
 
 def _links_beside_hubs(compared: DataFrame, percent: int) -> DataFrame:
-    """``links_beside_hub`` for all groups with an unlinked member. Large groups
-    are cut into blocks, and each pair of blocks is a task of its own."""
-    groups = compared.groupBy("hub").agg(F.count("*").alias("members"), F.bool_and("linked").alias("settled"))
-    groups = groups.where("not settled and members > 1").select("hub", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-    rows = compared.join(groups, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    rows = rows.select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "n", "linked", "differ")
+    """``links_beside_hub`` for all groups with an unlinked member."""
+    rows = _in_blocks(compared.select("hub", "node", "n", "linked", "differ"), "linked")
 
     def run(members: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(links_beside_hub(members, percent), columns=["a", "b"], dtype="int64")
@@ -223,9 +247,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     ranked = shared.join(central, "node").select("bucket", "node", F.struct("met", "node").alias("rank"))
     hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("top")).select("bucket", F.col("top.node").alias("hub"))
     pairs = shared.select("bucket", "node").join(hubs, "bucket").where("node <> hub").select("node", "hub").distinct()
-    mine = nodes.withColumnRenamed("n_shingles", "n")
-    its = nodes.toDF("hub", "hub_n", "hub_registers")
-    pairs = stored(_likely(pairs.join(mine, "node").join(its, "hub"), percent / 100 - MARGIN), "pairs")
+    pairs = stored(pairs_to_compare(pairs, nodes, percent / 100 - MARGIN), "pairs")
 
     wanted = pairs.select("node").union(pairs.select("hub")).distinct()
     first = rows.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
