@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_bayes.llm import mixing, neighbours, packing, quality_model, quality_rules, secrets, token_counts, url_filters, web_archive
+from corpus_bayes.llm import lexical_search, mixing, neighbours, packing, quality_model, quality_rules, secrets, token_counts, url_filters, web_archive
 from corpus_bayes.llm.near_duplicates import near_duplicates
 from corpus_bayes.llm.tables import read, stored
 
@@ -91,3 +91,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     crawled = F.timestamp_seconds(F.lit(1767225600) + F.coalesce("page_id", F.lit(0)))
     path = web_archive.write_archives(read(spark, data_dir, "pages").withColumn("captured_at", crawled))
     return web_archive.read_captures(spark, path)
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word by word."""
+    index = lexical_search.build_index(read(spark, data_dir, "documents"))
+    return lexical_search.search(index, read(spark, data_dir, "benchmark"))
