@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_bayes.llm import lexical_search, mixing, neighbours, packing, quality_model, quality_rules, secrets, token_counts, url_filters, web_archive
+from corpus_bayes.llm import lexical_search, main_text, mixing, neighbours, packing, quality_model, quality_rules, secrets, token_counts, url_filters, web_archive
 from corpus_bayes.llm.near_duplicates import near_duplicates
 from corpus_bayes.llm.tables import read, stored
 
@@ -97,3 +97,8 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, word by word."""
     index = lexical_search.build_index(read(spark, data_dir, "documents"))
     return lexical_search.search(index, read(spark, data_dir, "benchmark"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return main_text.extract(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
