@@ -168,6 +168,21 @@ def read_features_lenient(lines: DataFrame) -> DataFrame:
     return parse_lenient_triplets(lines).filter("valid").select("file_name", "line_no", *FEATURE_HEADER)
 
 
+def feature_file_failures(lines: DataFrame) -> DataFrame:
+    """Feature files with a line that is not a strict triplet."""
+    return _failed_files(parse_strict_triplets(lines).filter(~F.col("valid")))
+
+
+def read_feature_entries(lines: DataFrame, report: bool = True) -> DataFrame:
+    """``(file_name, vectorIndex, key, value)`` of files without any invalid line;
+    a repeated (vectorIndex, key) keeps the value of its last line."""
+    failed = feature_file_failures(lines)
+    if report:
+        _report(failed, "feature file")
+    good = parse_strict_triplets(lines).join(failed.select("file_name"), "file_name", "left_anti")
+    return good.groupBy("file_name", "vectorIndex", "key").agg(F.max_by("value", "line_no").alias("value"))
+
+
 def read_features_strict(lines: DataFrame, report: bool = True) -> DataFrame:
     """``(file_name, vectorIndex, features)``: one sparse vector per document
     id from 0 to the largest seen, for files without any invalid line.
@@ -175,16 +190,11 @@ def read_features_strict(lines: DataFrame, report: bool = True) -> DataFrame:
     A repeated (vectorIndex, key) keeps the value of its last line; ids
     without lines get an empty map. The dense id range is generated in
     chunks of about a million ids, so no single array grows with the file."""
-    parsed = parse_strict_triplets(lines)
-    failed = _failed_files(parsed.filter(~F.col("valid")))
-    if report:
-        _report(failed, "feature file")
-    good = parsed.join(failed.select("file_name"), "file_name", "left_anti")
-    entries = good.groupBy("file_name", "vectorIndex", "key").agg(F.max_by("value", "line_no").alias("value"))
+    entries = read_feature_entries(lines, report)
     vectors = entries.groupBy("file_name", "vectorIndex").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("features")
     )
-    extent = good.groupBy("file_name").agg(F.max("vectorIndex").alias("_max")).where("_max >= 0")
+    extent = entries.groupBy("file_name").agg(F.max("vectorIndex").alias("_max")).where("_max >= 0")
     chunk = F.lit(_RANGE_CHUNK).cast("bigint")
     # Chunk starts are spread over tasks before each chunk is expanded, so a
     # file with a huge id range is enumerated by many tasks.
@@ -233,3 +243,24 @@ def saved_feature_audit(lines: DataFrame) -> DataFrame:
             (F.coalesce(F.col("n_bad_strict"), F.lit(0)) == 0).alias("strict_valid"),
         )
     )
+
+
+# ------------------------------------------------------------------ labels
+def _parse_labels(lines: DataFrame) -> DataFrame:
+    """Non-header label lines as ``document`` and ``label``, NULL unless the line is
+    two unsigned integers joined by a comma."""
+    pattern = "\\A([0-9]++),([0-9]++)\\z"
+    cells = [_int_cell("clean", pattern, i).alias(c) for i, c in ((1, "document"), (2, "label"))]
+    return _body(lines).select("file_name", "line_no", *cells)
+
+
+def label_file_failures(lines: DataFrame) -> DataFrame:
+    """Label files with a line that is not a document and its label."""
+    return _failed_files(_parse_labels(lines).filter("document is null or label is null"))
+
+
+def read_labels_strict(lines: DataFrame) -> DataFrame:
+    """``(file_name, document, label)`` of files without any invalid line; a
+    document's last line wins."""
+    good = _parse_labels(lines).join(label_file_failures(lines).select("file_name"), "file_name", "left_anti")
+    return good.groupBy("file_name", "document").agg(F.max_by("label", "line_no").alias("label"))

@@ -2,11 +2,10 @@
 de-duplication and restart-safe per-batch output tables.
 
 Message files land in a folder; a stream reads them in arrival order
-(oldest file first). Re-delivered copies share ``msg_id`` and every other
-column, ``loaded_at`` included, so de-duplicating on ``(msg_id, loaded_at)``
-under a watermark on ``loaded_at`` drops them while letting Spark expire the
-state of keys older than the watermark: state stays bounded by the arrivals
-of the watermark delay rather than growing with the whole history.
+(oldest file first). Re-delivered copies share ``msg_id``; the ids seen so far are
+checkpointed state that does not expire, so a copy adds nothing however late it
+comes. On a cluster keep that state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 
 Micro-batch sinks written from ``foreachBatch`` are made idempotent by
 writing each batch to its own ``batch_id=<n>`` folder with overwrite: a
@@ -76,6 +75,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
+def latest_batch(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the last batch written by :func:`write_batch`, or of the last one
+    before a given batch, without ``batch_id``."""
+    batches = read_batches(spark, path, schema)
+    if before is not None:
+        batches = batches.filter(F.col("batch_id") < before)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return batches.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The newest row (highest ``batch_id``) of every key of an update-mode
     change log."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from corpus_bayes.streaming.common import (
     CSV_LINE_SCHEMA,
     MESSAGE_SCHEMA,
     file_stream,
+    latest_batch,
     latest_per_key,
     read_batches,
     run_available,
@@ -83,6 +84,46 @@ def stream_class_word_counts(spark: SparkSession, source_dir: str, work_dir: str
     return latest_per_key(read_batches(spark, changes, schema), ["label", "word"], ["n"])
 
 
+TOP_WORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("label", T.IntegerType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+
+def stream_word_counts_topk(
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int | None = 1, top: int = 20
+) -> DataFrame:
+    """The most frequent words of each class over all labelled messages so far,
+    ties going to the lower word; each msg_id counts once.
+
+    The counts of all words stay in the checkpointed state. Since they only grow, a
+    word can enter a list only when its count changes, so each micro-batch ranks the
+    words it changed together with the lists before it, and writes the new lists."""
+    checkpoint, lists = _paths(work_dir, "checkpoint", "top-words")
+    msgs = unique_arrivals(file_stream(spark, source_dir, MESSAGE_SCHEMA, files_per_trigger)).filter(
+        F.col("dataset").isin("train", "test")
+    )
+    counts = (
+        msgs.select(binary_label("raw_label").alias("label"), F.explode(preprocess_tokens("text")).alias("word"))
+        .groupBy("label", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def rank(changed: DataFrame, batch_id: int) -> None:
+        known = changed.unionByName(latest_batch(spark, lists, TOP_WORDS_SCHEMA, batch_id).drop("rank"))
+        known = known.groupBy("label", "word").agg(F.max("n").alias("n"))
+        best = Window.partitionBy("label").orderBy(F.desc("n"), F.asc("word"))
+        ranked = known.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+        write_batch(ranked.select("label", "rank", "word", "n"), lists, batch_id)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(rank), checkpoint)
+    return latest_batch(spark, lists, TOP_WORDS_SCHEMA)
+
+
 # ------------------------------------------------------- scoring streams
 def _token_docs(batch: DataFrame, extra=()) -> DataFrame:
     return batch.select("msg_id", preprocess_tokens("text").alias("tokens"), *extra)
@@ -300,9 +341,7 @@ def online_spam_filter(
             "msg_id", binary_label("raw_label").alias("label"), preprocess_tokens("text").alias("tokens")
         )
         new_stats = class_word_stats(train_docs)
-        earlier = read_batches(spark, versions, STATS_SCHEMA).filter(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        previous = earlier.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        previous = latest_batch(spark, versions, STATS_SCHEMA, batch_id)
         stats = (
             previous.unionByName(new_stats)
             .groupBy("label", "word")

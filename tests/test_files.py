@@ -2,6 +2,7 @@
 trips and batched export. All lines here are made up for the tests."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,75 @@ def test_merge_standard_csv(spark):
     assert {r["file_name"] for r in failures.collect()} == {"c.csv", "d.csv"}
 
 
+def test_merge_takes_odd_headers_and_header_only_files(spark):
+    lines = _lines(
+        spark,
+        {
+            "twice.csv": ["text,label,text,,text", "a,1,b,c,d", "only"],
+            "header.csv": ["label,subject"],
+            "open.csv": ["label,text", 'x,"starts here'] + ["y"] * 200,
+        },
+    )
+    merged, columns, faults = merge_files(lines, ("label", "text"))
+    assert columns == ["label", "text", "subject"]
+    assert sorted(map(tuple, merged.collect())) == [("twice.csv", 1, "1", "a", None), ("twice.csv", 2, None, "only", None)]
+    assert [(r.file_name, r.line_no) for r in faults.collect()] == [("open.csv", 2)]
+    with pytest.raises(ValueError, match="no input file is readable"):
+        merge_files(lines.where("file_name = 'open.csv'"))
+
+
+def _standard_csv(lines):
+    """Records of a file as (first line, cells), read character by character; the
+    last item tells whether the end is inside quotes."""
+    records, cells, cell, state, first = [], [], "", "start", 0
+    for number, line in enumerate(lines, 1):
+        body = line.removesuffix("\r")
+        if state == "start" and not cells:
+            if not body:
+                continue
+            first = number
+        for i, c in enumerate(body):
+            if state == "quote":  # a quote within quotes: doubled or closing
+                state = "in" if c == '"' else "plain"
+                if state == "in":
+                    cell += c
+                    continue
+            if state == "in":
+                if c == '"':
+                    state = "quote"
+                else:
+                    cell += c
+            elif c == ",":
+                cells, cell, state = [*cells, cell], "", "start"
+            elif c == '"' and state == "start":
+                state = "in"
+            else:
+                cell, state = cell + c, "plain"
+        if state == "in":
+            cell += line[len(body) :] + "\n"
+        else:
+            records.append((first, [*cells, cell]))
+            cells, cell, state = [], "", "start"
+    return records, first if state == "in" else None
+
+
+def test_merge_equals_reading_by_character(spark):
+    rng = random.Random(8)
+    files = {f"{i}.csv": ["a,b,c,d", *("".join(rng.choices('xy,"', (4, 2, 2, 3), k=rng.randint(0, 9))) + rng.choice(["", "\r"]) for _ in range(rng.randint(0, 6)))] for i in range(400)}
+    want, failed = {}, {}
+    for name, lines in files.items():
+        (_, *records), unclosed = _standard_csv(lines)
+        faults = [first for first, cells in records if len(cells) > 4] + [unclosed] * (unclosed is not None)
+        if faults:
+            failed[name] = min(faults)
+            continue
+        for i, (_, cells) in enumerate(records, 1):
+            want[name, i] = [c or None for c in cells] + [None] * (4 - len(cells))
+    merged, _, faults = merge_files(_lines(spark, files))
+    assert {r.file_name: r.line_no for r in faults.collect()} == failed and failed
+    assert {(r.file_name, r.record_no): [r.a, r.b, r.c, r.d] for r in merged.collect()} == want
+
+
 def test_export_resumes_without_repeats(spark, scratch):
     rows = spark.range(0, 95).select(
         F.col("id").alias("vectorIndex"), (F.col("id") % 7).alias("key"), (F.col("id") + 1).alias("value")
@@ -165,11 +235,11 @@ def test_export_resumes_without_repeats(spark, scratch):
 
 
 def test_merge_block_scan_matches_single_block(spark):
-    from corpus_bayes.sources.standard_csv import _resolve
+    from corpus_bayes.sources.standard_csv import resolve_quotes
 
     body = ["label,text", 'a,"x', "y", 'z"', "b,c", "", 'd,"e""', 'f"', "g,h", 'i,"j', '"', "k,l"]
     lines = _lines(spark, {"a.csv": body * 3})
-    whole = sorted(tuple(r) for r in _resolve(lines).select("line_no", "in_before", "in_after", "record").collect())
+    whole = sorted(tuple(r) for r in resolve_quotes(lines).select("line_no", "in_before", "in_after", "record").collect())
     for size in (1, 2, 3, 5):
-        small = sorted(tuple(r) for r in _resolve(lines, size).select("line_no", "in_before", "in_after", "record").collect())
+        small = sorted(tuple(r) for r in resolve_quotes(lines, size).select("line_no", "in_before", "in_after", "record").collect())
         assert small == whole

@@ -86,6 +86,26 @@ def test_class_word_counts_survive_restarts(spark, landing, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_top_words_equal_a_batch_ranking_after_every_restart(spark, landing, scratch):
+    work = os.path.join(scratch, "work")
+    for i, batch in enumerate(ARRIVALS):
+        _land(spark, landing, batch)
+        got = jobs.stream_word_counts_topk(spark, landing, work, top=2)
+        counts = {}
+        for r in {r[0]: r for b in ARRIVALS[: i + 1] for r in _rows(b)}.values():
+            if r[1] in ("train", "test"):
+                for word in (r[5] or "").split():
+                    key = int(r[2] in ("spam", "Spam", "1")), word
+                    counts[key] = counts.get(key, 0) + 1
+        want = []
+        for label in {k[0] for k in counts}:
+            words = sorted((-n, w) for (lb, w), n in counts.items() if lb == label)[:2]
+            want += [(label, rank, w, -n) for rank, (n, w) in enumerate(words, 1)]
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+    again = jobs.stream_word_counts_topk(spark, landing, work, top=2)  # nothing new has landed
+    assert sorted(map(tuple, again.collect())) == sorted(want)
+
+
 def _model(spark):
     docs = _all(spark).filter("dataset = 'train'").select(
         "msg_id", binary_label("raw_label").alias("label"), preprocess_tokens("text").alias("tokens")
