@@ -154,6 +154,11 @@ class NaiveBayesModel:
         estimated = self.vocabulary_bytes + self.vocabulary_size * (48 + 8 * len(self.classes))
         return estimated <= limit
 
+    def joinable_weights(self) -> DataFrame:
+        """The word weights, marked for broadcasting if their size allows it."""
+        weights = self.word_weights()
+        return F.broadcast(weights) if self._broadcast_ok(None) else weights
+
     def score(
         self,
         docs: DataFrame,

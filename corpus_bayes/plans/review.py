@@ -30,8 +30,7 @@ def explain_predictions(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
     if len(model.classes) != 2:
         nothing = "prediction int, word string, tf bigint, contribution double"
         return spark.createDataFrame([], f"msg_id bigint, rank int, {nothing}")
-    weights = model.word_weights()
-    words = words.join(F.broadcast(weights) if model._broadcast_ok(None) else weights, "word")
+    words = words.join(model.joinable_weights(), "word")
     message = Window.partitionBy("msg_id")
     for i, c in enumerate(model.classes):
         words = words.withColumn(f"score_{i}", F.lit(model.log_prior(c)) + F.sum(F.col("tf") * F.col(f"w_{i}")).over(message))

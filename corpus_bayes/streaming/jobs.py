@@ -226,7 +226,7 @@ def stream_spam_rate_watermarked(
     priors = [model.log_prior(c) for c in model.classes]
     tokens = msgs.select("msg_id", "sent_at", F.explode_outer(preprocess_tokens("text")).alias("word"))
     if model.vocabulary_size > 0:
-        joined = tokens.join(F.broadcast(model.word_weights()), "word", "left")
+        joined = tokens.join(model.joinable_weights(), "word", "left")
     else:
         joined = tokens.select("*", *[F.lit(None).cast("double").alias(f"w_{i}") for i in range(k)])
     per_message = joined.groupBy(F.window("sent_at", WEEK).alias("week"), "msg_id").agg(
@@ -269,27 +269,33 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
+FILE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+
+
 def stream_ingest_corpus_files(
     spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int | None = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest landed corpus files as they arrive: valid records are appended
     to the corpus table, rejected lines to the quarantine table.
 
-    A file offered again repeats its (file_name, line_no) keys and is
-    dropped, whatever its landing time, by the de-duplication state; the file source's log in the
-    checkpoint records which files were taken. Returns (corpus, quarantine)."""
-    checkpoint, corpus, quarantine = _paths(work_dir, "checkpoint", "corpus", "quarantine")
-    lines = (
-        file_stream(spark, source_dir, CSV_LINE_SCHEMA, files_per_trigger)
-        .dropDuplicates(["file_name", "line_no"])
-    )
+    Each file arrives whole. The names of ingested files are a table of their own, so
+    a file offered again adds nothing, even with other lines or another landing
+    time. Returns (corpus, quarantine)."""
+    checkpoint, corpus, quarantine, ingested = _paths(work_dir, "checkpoint", "corpus", "quarantine", "files")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("file_name", "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(dialect.labelled_records(batch), corpus, batch_id)
-        write_batch(dialect.rejected_lines(batch), quarantine, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = read_batches(spark, ingested, FILE_SCHEMA).filter(F.col("batch_id") < batch_id)
+        first = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        first = first.join(earlier, "file_name", "left_anti")
+        lines = batch.join(first, ["file_name", "landed_at"]).dropDuplicates(["file_name", "line_no"])
+        lines = lines.select("file_name", "line_no", "line")
+        write_batch(dialect.labelled_records(lines), corpus, batch_id)
+        write_batch(dialect.rejected_lines(lines), quarantine, batch_id)
+        write_batch(first.select("file_name"), ingested, batch_id)
         batch.unpersist()
 
+    lines = file_stream(spark, source_dir, CSV_LINE_SCHEMA, files_per_trigger)
     run_available(lines.writeStream.foreachBatch(ingest), checkpoint)
     return (
         read_batches(spark, corpus, RECORD_SCHEMA).drop("batch_id"),
@@ -329,10 +335,10 @@ def online_spam_filter(
     messages to the previous version, then labels its input messages with
     the model built from the new version, so each input message is labelled
     by the model current when it arrived. Input messages that arrive before
-    any training message get no label. Each version and each batch of labels
+    any training message wait for the first model. Each version and each batch of labels
     is written to its own folder, so a replayed batch redoes exactly its own
     work."""
-    checkpoint, versions, out = _paths(work_dir, "checkpoint", "stats", "labels")
+    checkpoint, versions, waiting, out = _paths(work_dir, "checkpoint", "stats", "waiting", "labels")
     msgs = unique_arrivals(file_stream(spark, source_dir, MESSAGE_SCHEMA, files_per_trigger))
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -349,11 +355,14 @@ def online_spam_filter(
         )
         write_batch(stats, versions, batch_id)
         current = read_batches(spark, versions, STATS_SCHEMA).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        inputs = batch.filter(F.col("dataset") == "input")
-        if current.filter(F.col("word").isNull()).isEmpty():
-            write_batch(spark.createDataFrame([], ONLINE_SCHEMA), out, batch_id)
+        inputs = batch.filter(F.col("dataset") == "input").select("msg_id", "text")
+        if current.isEmpty():
+            write_batch(inputs, waiting, batch_id)
             batch.unpersist()
             return
+        if previous.isEmpty():
+            early = read_batches(spark, waiting, inputs.schema).filter(F.col("batch_id") < batch_id)
+            inputs = inputs.unionByName(early.drop("batch_id"))
         vocab = vocabulary_from_stats(current, min_frequency)
         model = model_from_stats(current, vocab, T.IntegerType(), min_frequency=min_frequency)
         labels = {c.label for c in model.classes}

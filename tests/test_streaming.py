@@ -149,13 +149,22 @@ def test_ingest_corpus_files_takes_each_file_once(spark, scratch):
     work = os.path.join(scratch, "work")
     f1 = [("a.csv", 1, "label,text", _t(1)), ("a.csv", 2, "spam,win", _t(1)), ("a.csv", 3, "bad", _t(1))]
     f2 = [("b.csv", 1, "label,text", _t(2)), ("b.csv", 2, '1,"x, y"', _t(2))]
-    for rows in (f1, f2, f1):
+    again = [(name, line_no, line, _t(3)) for name, line_no, line, _ in f1] + [("a.csv", 4, "spam,late", _t(3))]
+    for rows in (f1, f2, f1, again):
         spark.createDataFrame(rows, CSV_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         corpus, quarantine = jobs.stream_ingest_corpus_files(spark, landing, work)
     assert sorted(tuple(r) for r in corpus.collect()) == [("a.csv", 2, "spam", "win", 1), ("b.csv", 2, "1", "x, y", 1)]
     assert [tuple(r) for r in quarantine.collect()] == [("a.csv", 3, 1, "bad")]
 
 
+def test_early_input_waits_for_the_first_model(spark, landing, scratch):
+    work = os.path.join(scratch, "work")
+    for batch in ([(20, "input", None, "win cash", 0, 1)], [(21, "input", None, "team", 0, 1)], *ARRIVALS[:1]):
+        _land(spark, landing, batch)
+        got = jobs.online_spam_filter(spark, landing, work, min_frequency=1)
+    assert {r.msg_id: (r.prediction, r.n_train_docs) for r in got.collect()} == {20: (1, 2), 21: (0, 2), 3: (1, 2)}
+
+
 def test_online_filter_uses_model_of_arrival(spark, landing, scratch):
     work = os.path.join(scratch, "work")
     got = _restart_runs(spark, landing, lambda: jobs.online_spam_filter(spark, landing, work, min_frequency=1))
