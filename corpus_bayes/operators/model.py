@@ -419,13 +419,26 @@ def train(
     The vocabulary is built from ``docs`` unless a frozen one is given."""
     stats = class_word_stats(docs, id_col, label_col, tokens_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vocab = vocabulary if vocabulary is not None else vocabulary_from_stats(stats, min_frequency, rows_per_bucket)
-        model = model_from_stats(
-            stats, vocab, docs.schema[label_col].dataType, alpha, min_frequency, stop_words
+        return train_from_stats(
+            stats, docs.schema[label_col].dataType, min_frequency, alpha, vocabulary, stop_words, rows_per_bucket
         )
     finally:
         stats.unpersist()
-    return model
+
+
+def train_from_stats(
+    stats: DataFrame,
+    label_type: T.DataType,
+    min_frequency: int = 3,
+    alpha: float = 1.0,
+    vocabulary: DataFrame | None = None,
+    stop_words: tuple[str, ...] = (),
+    rows_per_bucket: int = 2_000_000,
+) -> NaiveBayesModel:
+    """As :func:`train`, from the persisted statistics of the documents, so that
+    several models need only one pass over the text."""
+    vocab = vocabulary if vocabulary is not None else vocabulary_from_stats(stats, min_frequency, rows_per_bucket)
+    return model_from_stats(stats, vocab, label_type, alpha, min_frequency, stop_words)
 
 
 def with_alpha(model: NaiveBayesModel, alpha: float) -> NaiveBayesModel:
@@ -441,7 +454,7 @@ def update(model: NaiveBayesModel, docs: DataFrame, id_col: str = "msg_id", labe
     Class document counts and class-word counts are summed; priors use the
     cumulative number of documents, so the result equals training on all
     documents with this vocabulary. The old model stays readable."""
-    stats = class_word_stats(docs, id_col, label_col, tokens_col)
+    stats = class_word_stats(docs, id_col, label_col, tokens_col).persist(StorageLevel.MEMORY_AND_DISK)
     new_counts = (
         stats.filter(F.col("word").isNotNull())
         .join(model.vocabulary.select("word", "feature_id"), "word")
@@ -455,6 +468,7 @@ def update(model: NaiveBayesModel, docs: DataFrame, id_col: str = "msg_id", labe
     )
     new_docs = {r["label"]: int(r["n"]) for r in stats.filter(F.col("word").isNull()).select("label", "n").collect()}
     token_totals = {r["label"]: int(r["t"]) for r in counts.groupBy("label").agg(F.sum("n").alias("t")).collect()}
+    stats.unpersist()
     labels = sorted(set(model.labels) | set(new_docs))
     old = {c.label: c.n_docs for c in model.classes}
     classes = [ClassStats(lb, old.get(lb, 0) + new_docs.get(lb, 0), token_totals.get(lb, 0)) for lb in labels]

@@ -44,6 +44,13 @@ def class_word_stats(
     )
 
 
+def merge_stats(stats: DataFrame) -> DataFrame:
+    """Statistics of separate sets of documents, stacked, as those of all of them."""
+    return stats.groupBy("label", "word").agg(
+        F.sum("n").alias("n"), F.min("first_id").alias("first_id"), F.min_by("first_pos", "first_id").alias("first_pos")
+    )
+
+
 def word_stats(stats: DataFrame) -> DataFrame:
     """``(word, frequency, first_id, first_pos)`` from :func:`class_word_stats`.
 

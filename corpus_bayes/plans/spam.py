@@ -9,7 +9,7 @@ likelihoods, and evaluated on the 'test' messages.
 from __future__ import annotations
 
 import datetime as dt
-
+import math
 import os
 
 from pyspark import StorageLevel
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from corpus_bayes.functions.labels import binary_label, normalized_sender, utc_month
 from corpus_bayes.operators import evaluation as ev
 from corpus_bayes.operators.features import row_indexed, term_counts, triplets
-from corpus_bayes.operators.model import NaiveBayesModel, train, update
+from corpus_bayes.operators.model import NaiveBayesModel, train, train_from_stats, update
+from corpus_bayes.operators.vocabulary import class_word_stats, merge_stats
 from corpus_bayes.plans.common import (
     INPUT,
     SQL_PER_CLASS_REPORT,
@@ -35,6 +36,7 @@ from corpus_bayes.plans.common import (
     unique_messages,
 )
 from corpus_bayes.session import fresh_dir
+from corpus_bayes.sources.model_store import ModelStore
 from corpus_bayes.sources.saved import read_features_folder, write_features, write_vocabulary
 
 # First instant of the second quarter of 2026, in UTC: the load time that
@@ -225,10 +227,17 @@ def top_class_words(spark: SparkSession, data_dir: str, top: int = 20) -> DataFr
     return ranked.filter(F.col("rank") <= top).select("label", F.col("rank").cast("int"), "word", "log_ratio")
 
 
-def label_input_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_input_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Label every unlabelled input message and write the predictions next
-    to the model tables that produced them; gives the written rows."""
-    model, _ = spam_model(spark, data_dir)
+    to the model tables that produced them; gives the written rows. With a model
+    store its model in use labels them, otherwise one trained on the folder."""
+    if store_dir is None:
+        model, _ = spam_model(spark, data_dir)
+    else:
+        store = ModelStore(spark, store_dir)
+        model = store.load(store.serving())
     out = output_dir or fresh_dir(spark, "label-input")
     model.save(os.path.join(out, "model"))
     inputs = token_docs(spark, data_dir, [INPUT])
@@ -278,14 +287,55 @@ def update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return NaiveBayesModel.load(spark, os.path.join(root, "v2")).model_table()
 
 
+def promote_retrained_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Retrain on all training messages and put the new model in use if its F1 on
+    the test messages is no worse than that of the model in use.
+
+    Both are versions in ``store_dir``, where labelling jobs find the one in use. A
+    store without any starts with a model of the messages loaded before the second
+    quarter. If there are none, the row of the model in use has zero counts and NaN
+    metrics. A NaN F1 counts as 0. Tokens are counted once for both models."""
+    store = ModelStore(spark, store_dir or fresh_dir(spark, "model-store"))
+    docs = labelled_docs(spark, data_dir, [TRAIN], extra=["loaded_at"])
+    part = F.struct((F.col("loaded_at") < F.lit(SECOND_QUARTER)).alias("early"), "label")
+    stats = class_word_stats(docs.withColumn("part", part), label_col="part")
+    stats = stats.select("label.*", "word", "n", "first_id", "first_pos").persist(StorageLevel.MEMORY_AND_DISK)
+    label_type = docs.schema["label"].dataType
+    early = stats.where("early").drop("early")
+    if store.serving() is None and not early.isEmpty():
+        store.promote(store.add(train_from_stats(early, label_type)))
+    everything = merge_stats(stats.drop("early")).persist(StorageLevel.MEMORY_AND_DISK)
+    versions = {"serving": store.serving(), "candidate": store.add(train_from_stats(everything, label_type))}
+
+    test_docs = _test_docs(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, f1 = [], {}
+    for name, version in versions.items():
+        counts, metrics = (0, 0), [float("nan")] * 4
+        if version:
+            model = store.load(version)
+            found = ev.binary_metrics(ev.confusion_matrix(predictions(model, test_docs)), 1).first()
+            counts, metrics = (model.n_docs, model.vocabulary_size), [found[m] for m in ev.METRICS]
+        rows.append((name, *counts, *metrics))
+        f1[name] = 0.0 if math.isnan(metrics[-1]) else metrics[-1]
+    chosen = "candidate" if f1["candidate"] >= f1["serving"] or not versions["serving"] else "serving"
+    if chosen == "candidate":
+        store.promote(versions["candidate"])
+    for df in (stats, everything, test_docs):
+        df.unpersist()
+    metrics = ", ".join(f"{m} double" for m in ev.METRICS)
+    schema = f"model string, n_train bigint, vocabulary_size bigint, {metrics}, chosen boolean"
+    return spark.createDataFrame([(*row, row[0] == chosen) for row in rows], schema)
+
+
 def _two_models(spark: SparkSession, data_dir: str):
-    """Models with minimum frequencies 3 and 5 from one persisted copy of the
-    tokenised training and test messages, and their per-class reports."""
-    train_docs = labelled_docs(spark, data_dir, [TRAIN]).persist(StorageLevel.MEMORY_AND_DISK)
+    """Models with minimum frequencies 3 and 5 from one count of the training
+    tokens, and their per-class reports."""
+    train_docs = labelled_docs(spark, data_dir, [TRAIN])
+    stats = class_word_stats(train_docs).persist(StorageLevel.MEMORY_AND_DISK)
     test_docs = labelled_docs(spark, data_dir, [TEST]).persist(StorageLevel.MEMORY_AND_DISK)
-    models = [train(train_docs, min_frequency=mf) for mf in (3, 5)]
+    models = [train_from_stats(stats, train_docs.schema["label"].dataType, mf) for mf in (3, 5)]
     reports = [small_result(ev.per_class_report(ev.confusion_matrix(predictions(m, test_docs)))) for m in models]
-    return models, reports, (train_docs, test_docs)
+    return models, reports, (stats, test_docs)
 
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

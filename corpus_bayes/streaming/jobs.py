@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from corpus_bayes.functions.labels import binary_label
 from corpus_bayes.functions.text import preprocess_tokens
 from corpus_bayes.operators.model import NaiveBayesModel, model_from_stats
-from corpus_bayes.operators.vocabulary import class_word_stats, vocabulary_from_stats
+from corpus_bayes.operators.vocabulary import class_word_stats, merge_stats, vocabulary_from_stats
 from corpus_bayes.sources import dialect
 from corpus_bayes.streaming.common import (
     CSV_LINE_SCHEMA,
@@ -348,11 +348,7 @@ def online_spam_filter(
         )
         new_stats = class_word_stats(train_docs)
         previous = latest_batch(spark, versions, STATS_SCHEMA, batch_id)
-        stats = (
-            previous.unionByName(new_stats)
-            .groupBy("label", "word")
-            .agg(F.sum("n").alias("n"), F.min("first_id").alias("first_id"), F.min_by("first_pos", "first_id").alias("first_pos"))
-        )
+        stats = merge_stats(previous.unionByName(new_stats))
         write_batch(stats, versions, batch_id)
         current = read_batches(spark, versions, STATS_SCHEMA).filter(F.col("batch_id") == batch_id).drop("batch_id")
         inputs = batch.filter(F.col("dataset") == "input").select("msg_id", "text")
