@@ -31,9 +31,13 @@ def vocabulary_fits_broadcast(vocab: DataFrame, limit: int = DEFAULT_BROADCAST_B
 
 
 def word_counts_per_doc(docs: DataFrame, id_col: str = "msg_id", tokens_col: str = "tokens") -> DataFrame:
-    """``(id, word, tf)`` for every word occurring in a document."""
+    """``(id, word, tf)`` for every word occurring in a document.
+
+    The outer explode keeps Spark from testing the token list for emptiness below
+    the shuffle that de-duplicates the documents, which would cut every text twice."""
     return (
-        docs.select(F.col(id_col), F.explode(tokens_col).alias("word"))
+        docs.select(F.col(id_col), F.explode_outer(tokens_col).alias("word"))
+        .where("word is not null")
         .groupBy(id_col, "word")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -60,18 +64,24 @@ def term_counts(
     )
 
 
-def vectorize(docs: DataFrame, terms: DataFrame, id_col: str = "msg_id") -> DataFrame:
+def vectorize(docs: DataFrame, vocab: DataFrame, id_col: str = "msg_id", tokens_col: str = "tokens") -> DataFrame:
     """``(id, features)``: one map per document of ``docs``, empty when the
-    document has no vocabulary word. Entries are sorted by feature id."""
-    vectors = terms.groupBy(id_col).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("feature_id", "tf")))).alias("features")
-    )
-    empty = F.create_map().cast("map<bigint,bigint>")
-    return (
-        docs.select(id_col)
-        .join(vectors, id_col, "left")
-        .select(id_col, F.coalesce(F.col("features"), empty).alias("features"))
+    document has no vocabulary word. Entries are sorted by feature id.
+
+    Documents without any word keep one row with a NULL word, so the texts are read
+    once for both the documents and their counts."""
+    v = vocab.select("word", "feature_id")
+    if vocabulary_fits_broadcast(vocab):
+        v = F.broadcast(v)
+    counts = (
+        docs.select(F.col(id_col), F.explode_outer(tokens_col).alias("word"))
+        .groupBy(id_col, "word")
+        .agg(F.count(F.lit(1)).alias("tf"))
+        .join(v, "word", "left")
     )
+    # collect_list leaves out the NULL entries of words that the vocabulary lacks
+    entry = F.when(F.col("feature_id").isNotNull(), F.struct("feature_id", "tf"))
+    return counts.groupBy(id_col).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("features"))
 
 
 def flatten(vectors: DataFrame, id_col: str = "msg_id") -> DataFrame:

@@ -1,37 +1,21 @@
 """Dense 0-based numbering of rows by a sort key, without a single-task window.
 
 A bare ``row_number().over(Window.orderBy(...))`` moves every row into one
-task. Instead rows are cut into order-preserving buckets whose boundaries
-come from a bounded sample of the keys; each bucket is numbered by its own
-window (one task per bucket, about ``rows_per_bucket`` rows), and a running
-total over the small table of bucket sizes turns local numbers into global
-ones. Once the boundaries are fixed every step is deterministic, so a
-recomputed partition gets the same numbers.
+task. Instead rows are range-partitioned by the key, sorted and numbered within
+each partition, and stored once. Storing them freezes the partitions, so the number of
+rows before each one is a running total over a table of one row per partition, and a
+task that is repeated gives the same numbers.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys sampled per bucket when choosing boundaries.
-_SAMPLES_PER_BUCKET = 32
-# Boundary search is done in two levels of about sqrt(#boundaries) steps.
-_MIN_COARSE_STEP = 8
-
+from corpus_bayes.session import stored
 
-def _bucket_expr(key: Column, bounds: Column, n_bounds: int) -> Column:
-    """Number of boundaries <= key, found with a coarse then a fine scan."""
-    step = max(_MIN_COARSE_STEP, int(math.isqrt(max(n_bounds, 1))))
-    if n_bounds <= step:
-        return F.size(F.filter(bounds, lambda b: b <= key))
-    coarse_idx = list(range(step - 1, n_bounds, step))
-    coarse = F.array(*[F.element_at(bounds, i + 1) for i in coarse_idx])
-    c = F.size(F.filter(coarse, lambda b: b <= key))
-    fine = F.slice(bounds, c * step + 1, step - 1)
-    return c * step + F.size(F.filter(fine, lambda b: b <= key))
+#: monotonically_increasing_id holds the partition above this bit, the row below.
+_PARTITION_BIT = 33
 
 
 def dense_index(
@@ -39,44 +23,24 @@ def dense_index(
     order_cols: list[str],
     index_col: str,
     rows_per_bucket: int = 2_000_000,
-    seed: int = 17,
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``index_col`` = 0-based rank of each row by ``order_cols``.
 
     ``order_cols`` must be non-null and unique per row (ties would be broken
-    arbitrarily). ``df`` should be cheap to recompute (persisted or a scan),
-    because it is read for the size, the sample and the numbering. The
-    sample collected on the driver holds at most about
-    ``32 * n_rows / rows_per_bucket`` keys.
-    """
-    n = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    key = F.struct(*[F.col(c) for c in order_cols])
-    if n_buckets == 1:
-        w = Window.partitionBy(F.lit(0)).orderBy(*[F.col(c) for c in order_cols])
+    arbitrarily). A table known to have at most ``rows_per_bucket`` rows is numbered
+    by one task; any other is shuffled and written once, and nothing of it passes
+    the driver."""
+    if n_rows is not None and n_rows <= rows_per_bucket:
+        w = Window.partitionBy(F.lit(0)).orderBy(*order_cols)
         return df.withColumn(index_col, (F.row_number().over(w) - 1).cast("bigint"))
-
-    fraction = min(1.0, _SAMPLES_PER_BUCKET * n_buckets / max(n, 1))
-    sample = [tuple(r) for r in df.select(*order_cols).sample(fraction=fraction, seed=seed).collect()]
-    sample.sort()
-    if len(sample) < n_buckets:
-        n_buckets = max(1, len(sample))
-    bounds_py = [sample[(i * len(sample)) // n_buckets] for i in range(1, n_buckets)]
-    bounds_py = sorted(set(bounds_py))
-    n_bounds = len(bounds_py)
-    # The boundaries become one folded array literal, at most a few thousand keys.
-    bounds = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(b, order_cols)]) for b in bounds_py])
-    bucketed = df.withColumn("_bucket", _bucket_expr(key, bounds, n_bounds))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
-    )
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])
-    numbered = bucketed.withColumn("_rn", F.row_number().over(w))
-    return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(index_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
-        .drop("_bucket", "_rn", "_offset")
-    )
+    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    ranged = stored(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_at", _PARTITION_BIT)
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    offsets = sizes.select("_part", before.alias("_before"))
+    row = F.col("_at").bitwiseAND(F.lit((1 << _PARTITION_BIT) - 1))
+    # one row per partition, whatever the table's size
+    numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(index_col, F.col("_before") + row).drop("_at", "_part", "_before")

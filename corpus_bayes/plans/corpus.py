@@ -117,22 +117,17 @@ def filter_rare_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_rare_words(full.select("word", "feature_id"), full.select("word", "frequency"), 3)
 
 
-def _terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    vocab = build_vocabulary(training_tokens(spark, data_dir), min_frequency=3)
-    docs = token_docs(spark, data_dir)
-    return docs, term_counts(docs, vocab)
-
-
 def term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse document-term counts of all messages over the training
     vocabulary."""
-    return _terms(spark, data_dir)[1]
+    vocab = build_vocabulary(training_tokens(spark, data_dir), min_frequency=3)
+    return term_counts(token_docs(spark, data_dir), vocab)
 
 
 def vectorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse term-count map per message, empty ones included."""
-    docs, terms = _terms(spark, data_dir)
-    return vectorize(docs, terms)
+    vocab = build_vocabulary(training_tokens(spark, data_dir), min_frequency=3)
+    return vectorize(token_docs(spark, data_dir), vocab)
 
 
 def flatten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

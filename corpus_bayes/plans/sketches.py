@@ -3,13 +3,14 @@
 Distinct words use HyperLogLog++ and token-count quantiles the Greenwald-
 Khanna summary, both as mergeable partial aggregates, so each is one pass
 with memory bounded per group whatever the corpus size. Heavy hitters come
-from Spark's spilling partial-then-final count, which is exact and so meets
-any error bound; only words above the reporting threshold leave the job.
+from a frequent-items sketch, which is mergeable too and holds a fixed number of
+words.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +22,30 @@ from corpus_bayes.functions.text import preprocess_tokens
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Words that the frequent-items sketch counts at once. Its table has 2 ** 21 places,
+# so a frequency is off by at most 3.5 / 2 ** 21 of all tokens: 0.34% of the least
+# frequency that is reported.
+TRACKED_WORDS = 1_000_000
+MERGE_GROUPS = 64
 
 
 def approx_word_frequency(
     spark: SparkSession, data_dir: str, support: float = 0.001, floor: float = 0.0005
 ) -> DataFrame:
     """Words whose frequency reaches ``support`` of all tokens, with their
-    frequency; words below ``floor`` of all tokens are never reported."""
-    counts = (
-        token_docs(spark, data_dir)
-        .select(F.explode("tokens").alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("frequency"))
-    )
-    # The per-word table is kept so the total (one number on the driver) and
-    # the filter read it without counting the tokens twice.
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    total = counts.agg(F.coalesce(F.sum("frequency"), F.lit(0)).alias("t")).first()["t"]
-    cut = (support + floor) / 2.0 * total
-    return counts.filter(F.col("frequency") >= F.lit(cut)).select(
+    frequency; words below ``floor`` of all tokens are never reported.
+
+    One pass over the tokens fills a frequent-items sketch per task. Sketches are
+    merged in ``MERGE_GROUPS`` groups and then once more, so the last task's work
+    does not grow with the corpus."""
+    words = token_docs(spark, data_dir).select(F.explode_outer("tokens").alias("word"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch")
+    parts = words.where("word is not null").groupBy("part").agg(sketch, F.count("*").alias("n"))
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch"), F.sum("n").alias("total"))
+    # no more words than this can reach the floor
+    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / floor)})")
+    found = merged.where("total > 0").select("total", F.inline(top).alias("word", "frequency"))
+    return found.where(F.col("frequency") >= (support + floor) / 2 * F.col("total")).select(
         "word", F.col("frequency").cast("double").alias("frequency")
     )
 

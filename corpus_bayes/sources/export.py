@@ -4,7 +4,8 @@ Documents are cut into batches of ``batch_size`` consecutive row ids. Each
 batch lands in its own ``batch=<k>`` folder of headed CSV part files. Jobs
 write several batches at once with dynamic partition overwrite, and after a
 job commits, its batch numbers are appended to a progress table in the
-folder. A rerun reads the progress table and writes only the batches not
+folder. Rows are range-partitioned by id once, for all jobs, so each task writes the
+few batches that its range touches. A rerun reads the progress table and writes only the batches not
 recorded there, so every batch ends up exactly once: a job stopped midway
 left nothing committed for its batches, and they are redone whole.
 """
@@ -57,7 +58,6 @@ def export_triplets(
             part = batched.filter(F.col("batch").between(min(chunk), max(chunk)) & F.col("batch").isin(chunk))
             (
                 part.select("vectorIndex", "key", "value", "batch")
-                .repartition("batch")
                 .sortWithinPartitions("batch", "vectorIndex", "key")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -71,9 +71,9 @@ def test_term_counts_and_vectors(train_docs, model):
     terms = term_counts(train_docs, model.vocabulary)
     got = sorted((r["msg_id"], r["feature_id"], r["tf"]) for r in terms.collect())
     assert got == [(0, 0, 3), (0, 1, 1), (1, 1, 1), (1, 2, 1), (3, 2, 1), (3, 3, 1), (4, 1, 1), (4, 2, 1), (4, 3, 2)]
-    vectors = {r["msg_id"]: r["features"] for r in vectorize(train_docs, terms).collect()}
+    vectors = {r["msg_id"]: r["features"] for r in vectorize(train_docs, model.vocabulary).collect()}
     assert vectors[2] == {} and vectors[4] == {1: 1, 2: 1, 3: 2}
-    back = sorted(tuple(r) for r in flatten(vectorize(train_docs, terms)).collect())
+    back = sorted(tuple(r) for r in flatten(vectorize(train_docs, model.vocabulary)).collect())
     assert back == got
 
 

@@ -9,13 +9,20 @@ from corpus_bayes.operators.corpus import exact_split
 from corpus_bayes.operators.ordering import dense_index
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 3, 7, 50, 10_000])
-def test_dense_index_matches_sorted_order(spark, rows_per_bucket):
-    rng = random.Random(rows_per_bucket)
-    keys = list({(rng.randint(-50, 50), rng.randint(0, 9)) for _ in range(300)})
-    df = spark.createDataFrame(keys, "a bigint, b int").repartition(4)
-    got = {(r["a"], r["b"]): r["i"] for r in dense_index(df, ["a", "b"], "i", rows_per_bucket=rows_per_bucket).collect()}
+@pytest.mark.parametrize("n_rows", [None, 10, 300])
+def test_dense_index_matches_sorted_order(spark, n_rows):
+    rng = random.Random(n_rows)
+    keys = list({(rng.randint(-50, 50), rng.choice("abcdefgh")) for _ in range(300)})
+    df = spark.createDataFrame(keys, "a bigint, b string").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one partition
+    try:
+        numbered = dense_index(df, ["a", "b"], "i", rows_per_bucket=100, n_rows=n_rows and min(n_rows, len(keys)))
+        assert numbered.columns == ["a", "b", "i"]
+        got = {(r["a"], r["b"]): r["i"] for r in numbered.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == {k: i for i, k in enumerate(sorted(keys))}
+    assert dense_index(df.limit(0), ["a", "b"], "i").count() == 0
 
 
 def test_exact_split_sizes_at_the_cut(spark):
