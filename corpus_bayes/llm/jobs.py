@@ -39,12 +39,15 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of all sources takes, when they
-    weigh 5, 2, 1 and so on and it is as large as all documents together."""
-    sizes = mixing.sized(read(spark, data_dir, "documents")).select("row", "doc_id", "source", "size")
+    """How many words of every document a mix of all sources takes, and for which of
+    its shards, when they weigh 5, 2, 1 and so on and it is as large as all documents
+    together."""
+    row, size = F.monotonically_increasing_id().alias("row"), mixing.words_of(F.col("text")).alias("size")
+    sizes = read(spark, data_dir, "documents").select(row, "doc_id", "source", size)
     docs, pieces = mixing.mix_sources(stored(sizes, "sizes"))
-    taken = pieces.groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
-    return docs.join(taken, "row", "left").fillna(0, ["taken"]).select("doc_id", "source", "size", "source_size", "target", "taken")
+    taken = pieces.groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
+    columns = "doc_id", "source", "size", "source_size", "target", "taken", "shards"
+    return docs.join(taken, "row", "left").fillna(0, ["taken"]).select(*columns)
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from corpus_bayes.llm.tables import in_small_batches, small, stored
 from corpus_bayes.llm.words import WORD, mix
@@ -84,10 +85,11 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the documents with ``source_size`` and ``target`` (the source's
     words, and how many the mix shall take), and the pieces taken: ``row``,
-    ``epoch`` (0 for the first pass over a source, and so on) and the words
-    ``begin`` to ``end`` (exclusive, from 0) of the document. Sources count by
-    code point, NULL last, and weigh ``WEIGHTS``, repeating. The table of
-    sources is small enough for the driver: a row for each."""
+    the ``shard`` of the mix that they go to, ``epoch`` (0 for the first pass over a
+    source, and so on) and the words ``begin`` to ``end`` (exclusive, from 0) of the
+    document. Sources count by code point, NULL last, and weigh ``WEIGHTS``,
+    repeating. Sources are kinds of origin, not hosts: the driver holds a row and the
+    draws of each."""
     found = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     size = np.array([r["size"] for r in found], np.int64)
@@ -95,7 +97,7 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = docs.sparkSession.createDataFrame(
         [(i, r["source"], int(r["size"]), goal[i]) for i, r in enumerate(found)],
         "source_no int, source string, source_size long, target double")
-    docs = docs.join(F.broadcast(known.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    docs = docs.join(small(known.withColumnRenamed("source", "_source"), 200), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     runs = max(1, -(-sum(r["n"] for r in found) // RUN))
     placed = docs.where("size > 0").withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
@@ -113,7 +115,7 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     slots = np.where(size > 0, take // np.maximum(size, 1), 0) * blocks + -(-rest // BLOCK)
     taken = parts.join(_slots(docs, slots, blocks, rest), ["source_no", "block"])
     start = F.col("block") * BLOCK - F.col("at")
-    taken = taken.select("row", "epoch", F.greatest(start, F.lit(0)).alias("begin"), F.least(start + F.col("upto"), F.col("size")).alias("end"))
+    taken = taken.select("row", "shard", "epoch", F.greatest(start, F.lit(0)).alias("begin"), F.least(start + F.col("upto"), F.col("size")).alias("end"))
     return docs.drop("source_no"), taken.where("begin < end")
 
 
@@ -144,10 +146,9 @@ def _slots(docs: DataFrame, slots: np.ndarray, blocks: np.ndarray, rest: np.ndar
     return docs.sparkSession.range(int(slots.sum())).mapInPandas(run, "source_no int, block long, epoch int, shard int, upto long")
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row`` and ``size``, the words of each whole text."""
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    return docs.withColumns({"size": size, "row": F.monotonically_increasing_id()})
+def words_of(text: Column) -> Column:
+    """The number of words of a whole text."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def stretches(text: str, taken: list[tuple[int, int]]) -> list[str]:
@@ -164,21 +165,29 @@ def stretches(text: str, taken: list[tuple[int, int]]) -> list[str]:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents: each pass over a source gives a row for every
-    stretch taken of a document, most often its whole text. Other columns stay,
-    ``n_chars`` is counted anew. Documents without a word are never taken."""
-    columns = docs.schema
-    docs = stored(sized(docs), "documents")
-    _, pieces = mix_sources(docs.select("row", "doc_id", "source", "size"))
-    taken = pieces.groupBy("row", "epoch").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("taken"))
-    rows = docs.drop("size").join(small(stored(taken, "taken"), 100), "row").drop("row", "epoch")
-    at = columns.names.index("text")
+    """The mix as documents, shard after shard: each pass over a source gives a row
+    for every stretch taken of a document, most often its whole text, in the shard
+    that its first words were drawn for. Other columns stay, ``n_chars`` is counted
+    anew. Documents without a word are never taken."""
+    columns, name = docs.schema, docs.columns
+    at = name.index("text")
+    # the document's own columns stay apart from those of the mix, whatever their names
+    whole = F.struct(*[F.col(f"`{c}`") for c in name]).alias("doc")
+    docs = stored(docs.select(whole, F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("size")), "documents")
+    _, pieces = mix_sources(docs.select("row", "doc.doc_id", "doc.source", "size"))
+    spans = F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("taken")
+    taken = pieces.groupBy("row", "epoch").agg(spans, F.min_by("shard", "begin").alias("shard"))
+    rows = docs.select("doc", "row").join(small(stored(taken, "taken"), 100), "row")
+    rows = rows.repartitionByRange("shard").sortWithinPartitions("shard", F.xxhash64("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [stretches(t, [(x["begin"], x["end"]) for x in k]) for t, k in zip(batch.column("text").to_pylist(), batch.column("taken").to_pylist(), strict=True)]
-            rows = batch.drop_columns(["taken"]).take(pa.array(np.repeat(np.arange(len(parts)), [len(p) for p in parts])))
-            yield rows.set_column(at, rows.schema.field(at), pa.array([t for p in parts for t in p], rows.schema.field(at).type))
-
-    rows = in_small_batches(rows).select(*columns.names, "taken").mapInArrow(run, columns)
-    return rows.withColumn("n_chars", F.length("text").cast(columns["n_chars"].dataType)) if "n_chars" in columns.names else rows
+            doc = batch["doc"]
+            parts = [stretches(t, [(x["begin"], x["end"]) for x in k]) for t, k in zip(doc.field(at).to_pylist(), batch["taken"].to_pylist(), strict=True)]
+            doc = doc.take(pa.array(np.repeat(np.arange(len(parts)), [len(p) for p in parts])))
+            cells = [doc.field(i) for i in range(doc.type.num_fields)]
+            cells[at] = pa.array([t for p in parts for t in p], doc.type.field(at).type)
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(cells, fields=list(doc.type))], ["doc"])
+
+    rows = in_small_batches(rows).select("doc", "taken").mapInArrow(run, StructType([StructField("doc", columns)])).select("doc.*")
+    return rows.withColumn("n_chars", F.length("text").cast(columns["n_chars"].dataType)) if "n_chars" in name else rows

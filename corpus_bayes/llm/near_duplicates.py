@@ -21,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_bayes.llm.components import connected_components
-from corpus_bayes.llm.tables import in_small_batches, small, stored
+from corpus_bayes.llm.tables import in_small_batches, small, stored, unused
 from corpus_bayes.llm.words import chunks, mix, shingles, word_hashes
 
 BANDS = 24
@@ -120,8 +120,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                     pa.array([r.tobytes() for r in sketch(sets)], pa.binary()),
                 ], ["row", "doc_id", "n_shingles", "node", "registers"])
 
-    row = F.col("row") if "row" in docs.columns else F.lit(None)
-    return in_small_batches(docs).select("doc_id", "text", row.cast("long").alias("row")).mapInArrow(run, "row long, doc_id long, n_shingles long, node long, registers binary")
+    return in_small_batches(docs).mapInArrow(run, "row long, doc_id long, n_shingles long, node long, registers binary")
 
 
 def _likely(pairs: DataFrame, least: float) -> DataFrame:
@@ -223,7 +222,7 @@ def _links_beside_hubs(compared: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("hub", "i", "j").applyInPandas(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, row: Column | None = None) -> DataFrame:
     """The group of near-duplicates of each document of ``docs (doc_id, text)``.
 
     Documents are linked when their sets of distinct ``shingle``-word shingles
@@ -231,10 +230,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     at least ``percent`` per cent. Returns one row per input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest doc_id that links lead to),
     ``kept`` (``doc_id = component_id``), ``group`` (a number for the group, NULL
-    without shingles) and the input's ``row``, if it has one.
+    without shingles) and ``row``, what that expression says of the input row.
     NULL and blank texts have no shingles, link with nothing and are kept.
     Rows with a repeated doc_id are documents of their own; a NULL doc_id is
     linked like any other but never names a group unless it stands alone."""
+    docs = docs.select("doc_id", "text", (F.lit(None) if row is None else row).cast("long").alias("row"))
     rows = stored(_sketches(docs, shingle), "sketches")
     nodes = rows.where("node is not null").dropDuplicates(["node"]).select("node", "n_shingles", "registers")
     width = 2 * ROWS
@@ -266,11 +266,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest
     doc_id (any one of equals). Documents without a word all stay."""
-    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
-    found = stored(near_duplicates(docs, shingle, percent).select("row", "doc_id", "group"), "groups")
+    number = unused(docs, "row")
+    docs = stored(docs.withColumn(number, F.monotonically_increasing_id()), "documents")
+    found = stored(near_duplicates(docs, shingle, percent, F.col(number)).select("row", "doc_id", "group"), "groups")
     first = found.where("group is not null").groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
     kept = first.select("first.row").union(found.where("group is null").select("row"))
-    return docs.join(small(stored(kept, "kept"), 16), "row", "left_semi").drop("row")
+    kept = stored(kept.withColumnRenamed("row", number), "kept")
+    return docs.join(small(kept, 16), number, "left_semi").drop(number)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:

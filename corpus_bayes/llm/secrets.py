@@ -81,20 +81,21 @@ def train(samples: DataFrame) -> list[float]:
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Samples for ``train``: words, numbers and identifiers of about
-    ``TRAINING_TEXTS`` texts, outside of what the patterns find, and for each of
-    them a digest in the base-64 and the hexadecimal alphabet, whose characters
-    are random."""
+    ``TRAINING_TEXTS`` texts, outside of what the patterns find, as they are and in
+    capitals, and for each of them a digest, whose characters are random, in the
+    alphabets of base 64, base 32, small letters with digits, and hexadecimal
+    numbers of both cases."""
     one_in = -(-docs.count() // TRAINING_TEXTS) or 1
     texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
     for kind in ("assign", "access", "hex"):
         texts = texts.withColumn("text", F.regexp_replace("text", PATTERNS[kind][0], " "))
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value")).distinct()
     digest = F.sha2("value", 256)
-    made = F.array(
-        F.struct("value", F.lit(False).alias("random")),
-        F.struct(F.rtrim(F.base64(F.unhex(digest)), F.lit("=")).alias("value"), F.lit(True).alias("random")),
-        F.struct(F.substring(digest, 1, 32).alias("value"), F.lit(True).alias("random")),
-    )
+    base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    small, base32 = F.regexp_replace(F.lower(base64), "[^a-z0-9]", ""), F.regexp_replace(F.upper(base64), "[^A-Z2-7]", "")
+    random = [base64, small, base32, F.substring(digest, 1, 32), F.upper(F.substring(digest, 33, 32))]
+    samples = [(F.col("value"), False), (F.upper("value"), False), *((value, True) for value in random)]
+    made = F.array(*[F.struct(value.alias("value"), F.lit(kind).alias("random")) for value, kind in samples])
     return words.select(F.explode(made).alias("sample")).select("sample.*")
 
 
@@ -109,8 +110,8 @@ def _ratio(value: Column, model: list[float]) -> Column:
     return F.aggregate(at, F.lit(0.0), lambda total, i: total + pair(i)) / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
-    """``docs`` with a column ``secrets`` (in place of any of that name): spans
+def find_secrets(docs: DataFrame, model: list[float], name: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``name`` (in place of any of that name): spans
     of each whole text by start, then kind.
 
     ``start`` and ``end`` are code points, the end exclusive. Spans of the model
@@ -118,12 +119,12 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     have none; repeated rows each get their own."""
     text = F.coalesce("text", F.lit(""))
     fixed = F.concat(*(_found(text, kind) for kind in KINDS[:3]))
-    docs = docs.withColumn("secrets", F.struct(fixed.alias("fixed"), _found(text, "random").alias("runs")))
-    fixed, runs = F.col("secrets.fixed"), F.col("secrets.runs")
+    docs = docs.withColumn(name, F.struct(fixed.alias("fixed"), _found(text, "random").alias("runs")))
+    fixed, runs = F.col(f"{name}.fixed"), F.col(f"{name}.runs")
     random = F.filter(runs, lambda r: (_ratio(r["value"], model) >= LEAST_RATIO) & ~F.exists(
         fixed, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
     some = F.size(fixed) + F.size(runs) > 0
-    return docs.withColumn("secrets", F.when(some, F.array_sort(F.concat(fixed, random))).otherwise(F.array().cast(SPANS)))
+    return docs.withColumn(name, F.when(some, F.array_sort(F.concat(fixed, random))).otherwise(F.array().cast(SPANS)))
 
 
 def describe(spans: Column) -> Column:

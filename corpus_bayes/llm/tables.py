@@ -30,6 +30,13 @@ def small(df: DataFrame, row_bytes: int) -> DataFrame:
 
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
 
 def in_small_batches(df: DataFrame) -> DataFrame:
     """``df``, after setting its session's Arrow batches to few enough rows that
