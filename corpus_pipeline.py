@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_bayes.llm import mixing, near_duplicates, packing, quality_model, secrets
-from corpus_bayes.llm.tables import read, stored
+from corpus_bayes.llm.tables import read, stored, unused
 
 #: Documents with a lower probability of good quality are rejected.
 LEAST_QUALITY = 0.3
@@ -17,8 +17,9 @@ LEAST_QUALITY = 0.3
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the folder's labels accepts."""
     weights = quality_model.train(docs, read(spark, sf_dir, "labels"))
-    scored = quality_model.score(docs, weights, "_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    quality = unused(docs, "quality")
+    scored = quality_model.score(docs, weights, quality)
+    return scored.where(F.col(quality) >= LEAST_QUALITY).drop(quality)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their secrets replaced by a mark."""
     model = secrets.train(secrets.labelled_samples(docs))
-    found = secrets.find_secrets(docs, model)
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets"))).select(*docs.columns)
+    spans = unused(docs, "secrets")
+    found = secrets.find_secrets(docs, model, spans)
+    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col(spans))).drop(spans)
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -40,9 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents and their places in training sequences."""
+    """Token ids of all documents, in pieces, and the pieces' places in training
+    sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(stored(packing.pieces(docs, tokenizer).drop("ids"), "pieces"))
+    return packing.pack(stored(packing.pieces(docs, tokenizer), "pieces"))
 
 
 STAGES = [
