@@ -35,8 +35,9 @@ MANTISSA = 10
 #: The estimate's standard error is 0.03 at 144 registers; pairs this far below
 #: the threshold are not verified.
 MARGIN = 0.13
-#: Members of one group that are compared in one task.
-BLOCK = 20_000
+#: Members of one group, and bytes of what they differ in, that one task compares
+#: with those of another block.
+BLOCK, BLOCK_BYTES = 20_000, 64 << 20
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -136,16 +137,51 @@ def _likely(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(run, "node long, hub long, likely boolean")
 
 
-def _in_blocks(members: DataFrame, settled: str) -> DataFrame:
-    """The groups of ``members`` by hub in which not all are ``settled``. Large
-    groups are cut into blocks, and ``hub, i, j`` is each pair of blocks."""
-    groups = members.groupBy("hub").agg(F.count("*").alias("members"), F.bool_and(settled).alias("done"))
-    groups = groups.where("not done and members > 1").select("hub", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+def _in_blocks(members: DataFrame, settled: str, size: Column) -> DataFrame:
+    """The groups of ``members`` by hub in which not all are ``settled``. Groups of
+    many members or bytes (``size`` is a member's) are cut into blocks, and ``hub, i,
+    j`` is each pair of blocks."""
+    groups = members.groupBy("hub").agg(F.count("*").alias("members"), F.sum(size).alias("bytes"), F.bool_and(settled).alias("done"))
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("bytes") / BLOCK_BYTES))
+    groups = groups.where("not done and members > 1").select("hub", blocks.alias("blocks"))
     rows = members.join(groups, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     return rows.select(*members.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
+def distances(sets: list[np.ndarray], wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """For each wanted set the number of elements in which every set differs from it.
+
+    Elements that most sets have are turned into elements that few sets lack, which
+    leaves the differences as they are. What a group shares then costs nothing, and a
+    set is compared through the lists of its own elements only."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    row, count = np.repeat(np.arange(n), sizes), np.bincount(element)
+    common = np.flatnonzero(2 * count > n)
+    order = np.argsort(element, kind="stable")
+    ends = np.cumsum(count)
+    elements, rows = [element[order]], [row[order]]
+    keep = np.repeat(2 * count <= n, count)
+    elements[0], rows[0] = elements[0][keep], rows[0][keep]
+    for e in common:
+        lacking = np.ones(n, bool)
+        lacking[row[order[ends[e] - count[e] : ends[e]]]] = False
+        rows.append(np.flatnonzero(lacking))
+        elements.append(np.full(len(rows[-1]), e))
+    element, row = np.concatenate(elements), np.concatenate(rows)
+    order = np.argsort(element, kind="stable")
+    lists, count = row[order], np.bincount(element, minlength=len(count))
+    start = np.cumsum(count) - count
+    by_row, sizes = element[np.argsort(row, kind="stable")], np.bincount(row, minlength=n)
+    first = np.cumsum(sizes) - sizes
+    for x in wanted:
+        mine = by_row[first[x] : first[x] + sizes[x]]
+        length = count[mine]
+        at = np.repeat(start[mine] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        yield sizes + sizes[x] - 2 * np.bincount(lists[at], minlength=n)
+
+
 def pairs_to_compare(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """The ``pairs (node, hub)`` whose estimated similarity is at least ``least``,
     and those of nodes that agree as much with another member of the hub's group."""
@@ -156,10 +192,12 @@ def pairs_to_compare(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFr
     def run(members: pd.DataFrame) -> pd.DataFrame:
         registers = np.frombuffer(b"".join(members["registers"]), np.uint16).reshape(-1, REGISTERS)
         far = np.flatnonzero(~members["likely"].to_numpy(bool))
-        near = [x for x in far if np.count_nonzero(np.count_nonzero(registers == registers[x], axis=1) >= least * REGISTERS) > 1]
+        cells = list(registers.astype(np.int64) + np.arange(REGISTERS) * 65536)
+        most = 2 * (1 - least) * REGISTERS  # two registers that disagree are two cells apart
+        near = [x for x, apart in zip(far, distances(cells, far), strict=True) if np.count_nonzero(apart <= most) > 1]
         return members.iloc[near][["node", "hub"]]
 
-    rows = _in_blocks(pairs, "likely").join(nodes.select("node", "registers"), "node")
+    rows = _in_blocks(pairs, "likely", F.lit(2 * REGISTERS)).join(nodes.select("node", "registers"), "node")
     beside = rows.groupBy("hub", "i", "j").applyInPandas(run, "node long, hub long").distinct()
     return pairs.where("likely").select("node", "hub").union(beside)
 
@@ -188,21 +226,12 @@ def links_beside_hub(members: pd.DataFrame, percent: int) -> list[tuple[int, int
     give: for each member that is not linked with the hub, one link into every
     separate group that it belongs to.
 
-    Two sets are compared by what they differ in from the hub ``h``:
-    ``|x ^ y| = |x ^ h| + |y ^ h| - 2 |(x ^ h) & (y ^ h)|``."""
+    Two sets differ by as much as the sets of what they differ in from the hub."""
     differ = [np.frombuffer(d, np.uint64) for d in members["differ"]]
-    lengths = np.array([len(d) for d in differ])
-    _, local = np.unique(np.concatenate(differ), return_inverse=True)
-    starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     nodes, sizes, linked = (members[c].to_numpy() for c in ("node", "n", "linked"))
     group = np.where(linked, -1, np.arange(len(members)))
-    marked = np.zeros(local.max() + 1, np.int64)
-    found = []
-    for x in np.flatnonzero(~linked):
-        mine = local[starts[x] : starts[x] + lengths[x]]
-        marked[mine] = 1
-        apart = lengths + lengths[x] - 2 * np.add.reduceat(marked[local], starts)
-        marked[mine] = 0
+    unlinked, found = np.flatnonzero(~linked), []
+    for x, apart in zip(unlinked, distances(differ, unlinked), strict=True):
         both = (sizes + sizes[x] - apart) // 2
         near = np.flatnonzero((100 * both >= percent * (both + apart)) & (group != group[x]))
         if len(near):
@@ -214,7 +243,7 @@ def links_beside_hub(members: pd.DataFrame, percent: int) -> list[tuple[int, int
 
 def _links_beside_hubs(compared: DataFrame, percent: int) -> DataFrame:
     """``links_beside_hub`` for all groups with an unlinked member."""
-    rows = _in_blocks(compared.select("hub", "node", "n", "linked", "differ"), "linked")
+    rows = _in_blocks(compared.select("hub", "node", "n", "linked", "differ"), "linked", F.octet_length("differ"))
 
     def run(members: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(links_beside_hub(members, percent), columns=["a", "b"], dtype="int64")
