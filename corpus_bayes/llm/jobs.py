@@ -90,9 +90,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to web archives and read back as a capture index. The
-    pages have no dates; their numbers stand for seconds of one crawl."""
-    crawled = F.timestamp_seconds(F.lit(1767225600) + F.coalesce("page_id", F.lit(0)))
-    path = web_archive.write_archives(read(spark, data_dir, "pages").withColumn("captured_at", crawled))
+    pages have no dates, so they count as captured by one crawl at one time."""
+    crawled = F.timestamp_seconds(F.lit(1_767_225_600)).alias("captured_at")
+    path = web_archive.write_archives(read(spark, data_dir, "pages").select("page_id", "url", "html", crawled))
     return web_archive.read_captures(spark, path)
 
 

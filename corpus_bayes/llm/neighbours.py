@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by a permutation index.
 
-A vector is represented by the order of its nearest pivots. Each shard of the
-index posts its vectors under these pivots, with their ranks. A query collects
-the postings of its own pivots, ranks the shard's vectors by the footrule
+A vector is represented by the order of its nearest pivots, which all share. Each
+shard of the index posts its vectors under these pivots, with their ranks. A query
+collects the postings of its own pivots, ranks the shard's vectors by the footrule
 distance of the two orders, and the best candidates are compared exactly.
 Equal vectors are one entry of the index, so that copies of a vector do not take
 the places of other candidates.
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_bayes.llm.tables import stored
-from corpus_bayes.llm.words import mix
 
-PIVOTS = 256
-NEAREST = 128
-#: Share of a shard's vectors that are compared exactly, and their least number.
-CANDIDATES, LEAST_CANDIDATES = 0.06, 200
-SHARD, QUERIES = 10_000, 1_000
+#: Vectors that serve as pivots, a sample of fixed size, and the nearest of them that
+#: a vector is posted under: one list has a sixteenth of all vectors on average.
+PIVOTS, NEAREST = 1024, 64
+#: Vectors of a shard that are compared exactly with a query.
+CANDIDATES = 500
+SHARD, QUERIES = 10_000, 10_000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -32,9 +32,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class PermutationIndex:
     """Pivot inverted files over the rows of ``vectors``."""
 
-    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        self.vectors, self.units = vectors, unit(vectors)
-        self.pivots = self.units[np.argsort(mix(ids.astype(np.uint64)), kind="stable")[:PIVOTS]]
+    def __init__(self, vectors: np.ndarray, pivots: np.ndarray):
+        self.vectors, self.units, self.pivots = vectors, unit(vectors), unit(pivots)
         self.nearest = min(NEAREST, len(self.pivots))
         order = self.order(self.units)
         entry = np.argsort(order, axis=None, kind="stable")
@@ -58,18 +57,20 @@ class PermutationIndex:
             yield np.argpartition(-gain, count - 1)[:count] if count < len(gain) else np.arange(len(gain))
 
 
-def search(part: pd.DataFrame, k: int) -> pd.DataFrame:
+def search(part: pd.DataFrame, pivots: dict[int, np.ndarray], k: int) -> pd.DataFrame:
     """The ``k`` best of one shard for one block of queries. Each row of the shard
-    is a distinct vector with its ``vec_ids``, each query has one."""
+    is a distinct vector with its ``vec_ids``, each query has one. Vectors of a length
+    that no pivot has are their own pivots."""
     index, queries = part[~part["is_query"]], part[part["is_query"]]
     out = []
     if len(index) and len(queries):
         ids, asked = index["vec_ids"].to_numpy(), queries["vec_ids"].str[0].to_numpy()
         sizes = index["vec_ids"].str.len().to_numpy()
-        found = PermutationIndex(np.stack(index["embedding"]).astype(float), index["vec_ids"].str[0].to_numpy())
+        embedded = np.stack(index["embedding"]).astype(float)
+        found = PermutationIndex(embedded, pivots.get(embedded.shape[1], embedded[:PIVOTS]))
         vectors = np.stack(queries["embedding"]).astype(float)
         norms = np.sqrt((found.vectors * found.vectors).sum(axis=1))
-        count = min(len(ids), max(LEAST_CANDIDATES, int(CANDIDATES * len(ids))) + 1)
+        count = min(len(ids), CANDIDATES + k + 1)
         for query, vector, rows in zip(asked, vectors, found.candidates(unit(vectors), count), strict=True):
             score = (found.vectors[rows] * vector).sum(axis=1) / (norms[rows] * np.sqrt((vector * vector).sum()))
             near, score = np.concatenate(ids[rows]), np.repeat(score, sizes[rows])
@@ -107,11 +108,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     queries = stored(usable(queries).dropDuplicates(["vec_id"]).select(F.array("vec_id").alias("vec_ids"), "embedding"), "queries")
     shards, blocks = -(-vectors.count() // SHARD) or 1, -(-queries.count() // QUERIES) or 1
 
+    sample = vectors.orderBy(F.xxhash64("vec_ids"), "vec_ids").limit(PIVOTS).select("embedding").toPandas()["embedding"]
+    pivots = {n: np.stack(found.tolist()).astype(float) for n, found in sample.groupby(sample.map(len))}
+
     def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int, is_query: bool) -> DataFrame:
         return df.select("vec_ids", "embedding", F.lit(is_query).alias("is_query"), F.size("embedding").alias("length"),
                          F.pmod(F.xxhash64("vec_ids", "embedding"), F.lit(parts)).alias(own), F.explode(F.expr(f"sequence(0L, {copies - 1}L)")).alias(other))
 
     both = dealt(vectors, "shard", shards, "block", blocks, False).unionByName(dealt(queries, "block", blocks, "shard", shards, True))
-    found = both.groupBy("shard", "block", "length").applyInPandas(lambda part: search(part, k), "query_id long, vec_id long, score double")
+    found = both.groupBy("shard", "block", "length").applyInPandas(lambda part: search(part, pivots, k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

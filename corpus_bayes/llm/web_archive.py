@@ -12,9 +12,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 _CAPTURE = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-_NAMES = [c.split()[0] for c in _CAPTURE.split(", ")]
+_RUN = _CAPTURE + ", run string, at long"
 
 
 def _page(name: str | None) -> int | None:
@@ -152,20 +153,28 @@ def read_captures(spark, path: str) -> DataFrame:
     record_type and refers_to, in order of URL key and time."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
 
+    def packed(rows: list[tuple], columns: str) -> pa.RecordBatch:
+        types = {"long": pa.int64(), "string": pa.string()}
+        fields = [(name, types[kind]) for name, kind in (c.split() for c in columns.split(", "))]
+        cells = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(cells, fields, strict=True)], [n for n, _ in fields])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1), strict=True):
                 run = sorted((_capture(*r) for r in records(content.as_py())), key=lambda r: r[:2])
                 if run:
-                    rows = pd.DataFrame(run, columns=_NAMES).astype({"page_id": "Int64", "refers_to": "Int64"})
-                    yield pa.RecordBatch.from_pandas(rows.assign(run=name.as_py()), preserve_index=False)
+                    yield packed([(*row, name.as_py(), i) for i, row in enumerate(run)], _RUN)
 
-    def merge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [p.astype(object).where(p.notna(), None) for p in parts]
-        if rows:
-            runs = [sorted(r[_NAMES].itertuples(index=False, name=None), key=lambda x: x[:2]) for _, r in pd.concat(rows).groupby("run", sort=True)]
-            yield pd.DataFrame(list(LoserTree(runs)), columns=_NAMES).astype({"page_id": "Int64", "refers_to": "Int64"})
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = defaultdict(list)
+        for batch in batches:
+            for *row, run, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                runs[run].append((at, tuple(row)))
+        if runs:  # the exchange deals a run's rows out of order; their numbers restore it
+            ordered = ([row for _, row in sorted(rows, key=itemgetter(0))] for _, rows in sorted(runs.items()))
+            yield packed(list(LoserTree(ordered)), _CAPTURE)
 
-    runs = stored(files.select("path", "content").mapInArrow(read, _CAPTURE + ", run string"), "runs")
+    runs = stored(files.select("path", "content").mapInArrow(read, _RUN), "runs")
     ranges = -(-runs.count() // RANGE) or 1
-    return runs.repartitionByRange(ranges, "url_key", "captured_at").mapInPandas(merge, _CAPTURE)
+    return runs.repartitionByRange(ranges, "url_key", "captured_at").mapInArrow(merge, _CAPTURE)
