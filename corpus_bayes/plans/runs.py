@@ -13,12 +13,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from corpus_bayes.operators.model import TIE_TOLERANCE
+from corpus_bayes.operators.model import TIE_TOLERANCE, NaiveBayesModel, model_from_stats
+from corpus_bayes.operators.ordering import dense_index
 from corpus_bayes.operators.variants import metrics_by_variant
 from corpus_bayes.plans.common import read_table
 from corpus_bayes.session import fresh_dir, stored
 from corpus_bayes.sources import saved
+from corpus_bayes.sources.dialect import strip_trailing_cr
 from corpus_bayes.sources.standard_csv import file_faults, resolve_quotes
 
 log = logging.getLogger(__name__)
@@ -155,3 +158,67 @@ def evaluate_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [unless_failed(c, 0) for c in ("vocabulary_size", "n_train", "n_test")]
     return out.select("run", passed.alias("passed"), *counts, *[unless_failed(c, float("nan")) for c in ("accuracy", "precision", "recall", "f1")])
+
+
+def _repaired(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(kept, faulty)`` lines of all saved files, with their ``kind``."""
+    parts = [saved.split_faulty(_lines(spark, data_dir, name), kind) for kind, (_, name) in SAVED_KINDS.items()]
+    named = [[part.select(F.lit(kind).alias("kind"), "*") for part in pair] for kind, pair in zip(SAVED_KINDS, parts, strict=True)]
+    kept, faulty = (reduce(DataFrame.union, column) for column in zip(*named, strict=True))
+    return kept, faulty
+
+
+def repair_saved_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite saved files without malformed lines and superseded entries, so that the
+    strict readers take them again; gives the kept lines.
+
+    The repaired files, headers included, are text folders under ``files`` whose parts
+    follow each other in line order, so a large file is written by many tasks. Faulty
+    lines are listed under ``quarantine``; the originals stay as they are."""
+    out = output_dir or fresh_dir(spark, "repaired-runs")
+    kept, faulty = _repaired(spark, data_dir)
+    faulty.write.parquet(os.path.join(out, "quarantine"))
+    kept.write.parquet(os.path.join(out, "kept"))
+    kept = spark.read.schema(kept.schema).parquet(os.path.join(out, "kept"))
+    headers = [
+        _lines(spark, data_dir, name).where("line_no = 1").select(F.lit(kind).alias("kind"), "file_name", "line_no", strip_trailing_cr("line").alias("line"))
+        for kind, (_, name) in SAVED_KINDS.items()
+    ]
+    whole = reduce(DataFrame.union, headers, kept).repartitionByRange("file_name", "line_no")
+    files = whole.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    files.write.partitionBy("file_name").text(os.path.join(out, "files"))
+    return kept
+
+
+def merge_saved_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One spam model from the saved training sets of all runs that have a vocabulary,
+    training features and training labels.
+
+    Every run numbered its words on its own, so features are matched by the word that
+    has their id in the same run (the lowest if several do). Features without a word
+    and counts below 1 are ignored. The merged vocabulary, numbered anew, and the
+    model are stored; gives every (class, word) pair of the model."""
+    kept = stored(_repaired(spark, data_dir)[0], "kept-lines")
+    there = reduce(DataFrame.union, [_lines(spark, data_dir, name).select("file_name").distinct() for _, name in SAVED_KINDS.values()])
+    wanted, name = ["vocabulary.csv", "features-train.csv", "labels-train.csv"], F.substring_index("file_name", "/", -1)
+    whole = there.where(name.isin(wanted)).groupBy(run_of("file_name").alias("run")).count()
+    whole = whole.where(F.col("count") == len(wanted)).select("run")
+
+    def of(rows: DataFrame, file: str, *columns: Column | str) -> DataFrame:
+        return rows.where(name == file).select(run_of("file_name").alias("run"), *columns).join(whole, "run", "left_semi")
+
+    lines = {kind: kept.where(F.col("kind") == kind) for kind in SAVED_KINDS}
+    words = stored(of(saved.read_vocabulary_strict(lines["vocabulary"], report=False), wanted[0], "word", "feature_id"), "run-words")
+    triplet = F.col("vectorIndex").alias("document"), F.col("key").alias("feature_id"), F.col("value").alias("n")
+    features = of(saved.read_feature_entries(lines["features"], report=False), wanted[1], *triplet).where("n >= 1")
+    labels = stored(of(saved.read_labels_strict(lines["labels"]), wanted[2], "document", F.col("label").cast("int").alias("label")), "run-labels")
+    by_id = words.groupBy("run", "feature_id").agg(F.min("word").alias("word"))
+    used = features.join(labels, ["run", "document"]).join(by_id, ["run", "feature_id"])
+    counts = used.groupBy("label", "word").agg(F.sum("n").alias("n"))
+    docs = labels.groupBy("label").agg(F.lit(None).cast("string").alias("word"), F.count("*").alias("n"))
+    vocabulary = dense_index(words.select("word").distinct(), ["word"], "feature_id")
+    model = model_from_stats(stored(counts.unionByName(docs), "merged-counts"), vocabulary, IntegerType(), min_frequency=1)
+    path = output_dir or fresh_dir(spark, "merged-model")
+    model.save(path)
+    model.unpersist()
+    return NaiveBayesModel.load(spark, path).model_table().drop("feature_id")

@@ -146,6 +146,8 @@ def parse_strict_triplets(lines: DataFrame) -> DataFrame:
     return body.select(
         "file_name",
         "line_no",
+        "line",
+        "clean",
         *[_int_cell("clean", p, i).alias(n) for i, n in enumerate(FEATURE_HEADER, start=1)],
     ).withColumn("valid", F.col("vectorIndex").isNotNull() & F.col("key").isNotNull() & F.col("value").isNotNull())
 
@@ -251,7 +253,7 @@ def _parse_labels(lines: DataFrame) -> DataFrame:
     two unsigned integers joined by a comma."""
     pattern = "\\A([0-9]++),([0-9]++)\\z"
     cells = [_int_cell("clean", pattern, i).alias(c) for i, c in ((1, "document"), (2, "label"))]
-    return _body(lines).select("file_name", "line_no", *cells)
+    return _body(lines).select("file_name", "line_no", "line", "clean", *cells)
 
 
 def label_file_failures(lines: DataFrame) -> DataFrame:
@@ -264,3 +266,26 @@ def read_labels_strict(lines: DataFrame) -> DataFrame:
     document's last line wins."""
     good = _parse_labels(lines).join(label_file_failures(lines).select("file_name"), "file_name", "left_anti")
     return good.groupBy("file_name", "document").agg(F.max_by("label", "line_no").alias("label"))
+
+
+# ------------------------------------------------------------------ repair
+def split_faulty(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """``(kept, faulty)`` lines of saved files of one kind, headers left out.
+
+    ``kept (file_name, line_no, line)`` are the lines, without a trailing CR, that the
+    strict readers would use once no faulty line is there: of those for one word, one
+    document and feature, or one document, the last. A vocabulary line without an
+    index is faulty too."""
+    if kind == "vocabulary":
+        index = _int_cell("second", _LEADING_INT, 1)
+        rows = _body(lines).withColumn("second", second_of_two("clean"))
+        word = F.regexp_extract(first_of_two("clean"), _LEADING_WORD, 1)
+        rows = rows.withColumn("entry", F.when((cell_count("clean") == 2) & index.isNotNull(), F.array(word)))
+    else:
+        rows = parse_strict_triplets(lines) if kind == "features" else _parse_labels(lines)
+        names = ("vectorIndex", "key", "value") if kind == "features" else ("document", "label")
+        valid = F.greatest(*[F.col(c).isNull() for c in names]) == F.lit(False)
+        rows = rows.withColumn("entry", F.when(valid, F.array(*names[:-1])))
+    last = F.max(F.struct("line_no", F.col("clean").alias("line"))).alias("last")
+    kept = rows.where("entry is not null").groupBy("file_name", "entry").agg(last)
+    return kept.select("file_name", "last.*"), rows.where("entry is null").select("file_name", "line_no", "line")

@@ -118,3 +118,46 @@ def test_failed_files_are_added_to_the_table(spark, scratch):
     ], key=str)
     runs.failed_input_files(spark, scratch, table)
     assert spark.read.parquet(table).groupBy("checked").count().count() == 2
+
+
+def test_repaired_files_load_again(spark, scratch):
+    files = {f"runs/a/{name}": lines for name, lines in GOOD.items()}
+    files["runs/a/vocabulary.csv"] = ["word,index\r", "win,0", "oops", "cash,x", '"team", 2', "win,5\r", ""]
+    files["runs/a/features-train.csv"] = ["vectorIndex,key,value", "0,0,2", "0,x,1", "0,0,3", "1,0,1"]
+    files["runs/a/labels-train.csv"] = ["vectorIndex,label", "0,1", "0;1", "0,0", "1, 1"]
+    _write(spark, scratch, files)
+    out = os.path.join(scratch, "out")
+    kept = {(r.file_name, r.line_no): r.line for r in runs.repair_saved_runs(spark, scratch, out).collect()}
+    assert {k[1]: v for k, v in kept.items() if k[0] == "runs/a/vocabulary.csv"} == {5: '"team", 2', 6: "win,5"}
+    assert {k[1]: v for k, v in kept.items() if k[0] == "runs/a/features-train.csv"} == {4: "0,0,3", 5: "1,0,1"}
+    assert {k[1]: v for k, v in kept.items() if k[0] == "runs/a/labels-train.csv"} == {4: "0,0"}
+    faulty = {(r.file_name.rpartition("/")[2], r.line_no) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert faulty == {("vocabulary.csv", 3), ("vocabulary.csv", 4), ("vocabulary.csv", 7), ("features-train.csv", 3), ("labels-train.csv", 3), ("labels-train.csv", 5)}
+    written = defaultdict(list)
+    for r in spark.read.text(os.path.join(out, "files")).collect():
+        written[r.file_name].append(r.value)
+    assert written["runs/a/vocabulary.csv"] == ["word,index", '"team", 2', "win,5"]
+    whole = {name: lines for name, lines in written.items()}
+    _write(spark, os.path.join(scratch, "again"), whole)
+    assert [r.passed for r in runs.evaluate_saved_runs(spark, os.path.join(scratch, "again")).collect()] == [True]
+
+
+def test_merged_runs_match_features_by_word(spark, scratch):
+    files = {f"runs/a/{name}": lines for name, lines in GOOD.items()}
+    files |= {
+        "runs/b/vocabulary.csv": ["word,index", "cash,0", "win,1", "prize,1", "bad"],
+        "runs/b/features-train.csv": ["vectorIndex,key,value", "0,1,4", "1,0,1", "1,9,7", "2,0,-3", "5,0,8"],
+        "runs/b/labels-train.csv": ["vectorIndex,label", "0,1", "1,0", "2,0"],
+        "runs/c/vocabulary.csv": ["word,index", "unused,0"],
+    }
+    _write(spark, scratch, files)
+    # by word: run a has win 2 and cash 1 in spam, team 2 in ham (id 2 has no word); run b prize 4 in spam, cash 1 in ham
+    want = {(1, "win"): 2, (1, "cash"): 1, (1, "prize"): 4, (0, "team"): 2, (0, "cash"): 1}
+    rows = runs.merge_saved_runs(spark, scratch, os.path.join(scratch, "model")).collect()
+    words, docs, totals = {"win", "cash", "team", "rare", "prize"}, {0: 4, 1: 2}, {0: 3, 1: 7}
+    assert {(r.label, r.word): (r.n_docs, r.n) for r in rows} == {(c, w): (docs[c], want.get((c, w), 0)) for c in docs for w in words}
+    for r in rows:
+        assert r.log_prior == pytest.approx(math.log(docs[r.label] / 6))
+        assert r.log_likelihood == pytest.approx(math.log((r.n + 1) / (totals[r.label] + len(words))))
+    ids = spark.read.parquet(os.path.join(scratch, "model", "vocabulary")).collect()
+    assert sorted(r.feature_id for r in ids) == list(range(5))
