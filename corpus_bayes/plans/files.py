@@ -16,12 +16,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_bayes.functions.text import preprocess_tokens
 from corpus_bayes.operators.corpus import exact_split
+from corpus_bayes.operators.evaluation import confusion_matrix, per_class_report
 from corpus_bayes.operators.features import row_indexed, term_counts, triplets
+from corpus_bayes.operators.model import train
 from corpus_bayes.operators.ordering import dense_index
 from corpus_bayes.operators.vocabulary import build_vocabulary
-from corpus_bayes.plans.common import TEST, TRAIN, labelled_docs, read_table, unique_messages
-from corpus_bayes.session import fresh_dir
+from corpus_bayes.plans.common import TEST, TRAIN, labelled_docs, read_table, small_result, unique_messages
+from corpus_bayes.session import fresh_dir, stored
 from corpus_bayes.sources import dialect, saved
 from corpus_bayes.sources.export import export_triplets, read_export
 from corpus_bayes.sources.standard_csv import merge_files, read_csv, read_csv_folders, write_csv
@@ -110,6 +113,31 @@ def merge_corpus_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return merged
 
 
+def train_on_corpus_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From landed corpus files to an evaluated spam model: ingest them, split the
+    records into a training and a test part of fixed size, train on the one and report
+    the metrics of the other, once per class present in it taken as positive.
+
+    Writes the quarantined lines and the corpus, all records and both parts as headed
+    CSV folders, and the vocabulary and model tables. Fails when no file yields a
+    valid record."""
+    out = output_dir or fresh_dir(spark, "corpus-training")
+    records = ingest_corpus_files(spark, data_dir, out)
+    write_csv(records, os.path.join(out, "records-csv"))
+    sided = stored(exact_split(records, "doc_id", 0.2, 42), "sided")
+    parts, counts = {}, {r["side"]: r["count"] for r in sided.groupBy("side").count().collect()}
+    for side in ("train", "test"):
+        part = sided.where(F.col("side") == side).drop("side")
+        write_csv(part, os.path.join(out, f"{side}-csv"))
+        parts[side] = part.select("doc_id", "label", preprocess_tokens("text").alias("tokens"))
+    model = train(parts["train"], id_col="doc_id")
+    model.save(os.path.join(out, "model"))
+    predicted = model.predict(parts["test"], id_col="doc_id", keep=["label"])
+    report = per_class_report(confusion_matrix(predicted))
+    sizes = [F.lit(counts[side]).cast("bigint").alias(f"n_{side}") for side in ("train", "test")]
+    return small_result(report.select("positive_class", *sizes, "accuracy", "precision", "recall", "f1"), model)
+
+
 # ----------------------------------------------------------- saved tables
 def read_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved vocabularies, strictly: a file with a malformed line gives no
