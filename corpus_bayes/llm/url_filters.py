@@ -1,7 +1,8 @@
 """URL filters: fixed host and path rules, and a tree of path templates.
 
 Pages without a rule are judged by their host's path templates, which learn from
-what the pages hold: those with little but symbols or links are bad. Paths are first
+the pages' addresses and contents: those that name unwanted goods, or hold little
+but symbols or links, are bad. Paths are first
 counted by shape (numbers as ``<n>``), so a busy host is a few rows. Then the
 tree is walked from the root: segments that vary from page to page become the
 wildcard ``*``, and so do sibling branches whose labels do not differ
@@ -18,18 +19,21 @@ from pyspark.sql import functions as F
 
 from corpus_bayes.llm.tables import small, stored
 
-#: Path segments that tell templates apart; deeper ones do not.
-DEPTH = 4
+#: Levels of the tree; what is left of a deeper path is one segment of the last.
+DEPTH = 8
 #: A parent's segments vary if there are so many of them, and so few pages each.
 VARIED, PAGES_EACH = 20, 5
 #: Standard errors by which a branch must differ from its siblings to stand alone.
 ERRORS = 3.0
-#: Pages that the overall share of bad labels counts for in a template.
-SMOOTHING = 10.0
+#: Pages that the overall share of bad labels counts for in a template: a template
+#: needs about nine pages, all bad, to be rejected.
+SMOOTHING = 1.0
 LEAST_BAD = 0.9
 #: Share of letters in the characters of a page's text, and words for each link,
 #: below which a page is bad.
 LEAST_LETTERS, WORDS_PER_LINK = 0.7, 3
+#: Words that name unwanted sites in a host or path.
+BAD_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 #: What a browser does not show as text; an open end reaches to the page's end.
 MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)|</?[a-z!?][^>]*+(?:>|\z)"
 
@@ -67,6 +71,11 @@ def bad_page(html: Column) -> Column:
     return F.when(characters > 0, (letters < LEAST_LETTERS * characters) | (words < WORDS_PER_LINK * links))
 
 
+def bad_address(host: Column, path: Column, words: Sequence[str] = BAD_WORDS) -> Column:
+    """Whether one of the words stands alone in a host or path."""
+    return F.lower(F.concat(host, F.lit("/"), path)).rlike(rf"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])")
+
+
 def templates(shapes: DataFrame) -> DataFrame:
     """``shapes (host, segments, pages, labelled, bad)`` with each path's
     ``template``."""
@@ -96,16 +105,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``pages (page_id, url, html)`` with host, path, ``rule`` (NULL if none
     fits), ``template`` (NULL for pages with a rule) and ``verdict``.
 
-    ``bad_page`` labels the pages that the templates learn from, whether a rule
-    fits them or not; without a column ``html`` no page has a label. Templates
-    without labelled pages are allowed, and so are NULL URLs."""
-    bad = bad_page(F.col("html")) if "html" in pages.columns else F.lit(None).cast("boolean")
+    ``bad_address`` and ``bad_page`` label the pages that the templates learn from,
+    whether a rule fits them or not; without a column ``html`` only bad addresses have
+    a label. Templates without labelled pages are allowed, and so are NULL URLs."""
     host, path = split_url(F.col("url"))
+    content = bad_page(F.col("html")) if "html" in pages.columns else F.lit(None).cast("boolean")
+    bad = F.when(bad_address(host, path), True).otherwise(content)
     pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"), bad.alias("bad"))
     pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([r for v, r in rules if v == "block"])
     shape = F.regexp_replace("path", "[0-9]+", "<n>")
-    pages = pages.withColumn("segments", F.slice(F.filter(F.split(shape, "/"), lambda s: s != ""), 1, DEPTH))
+    parts = F.filter(F.split(shape, "/"), lambda s: s != "")
+    rest = F.array_join(F.slice(parts, DEPTH, F.greatest(F.size(parts), F.lit(1))), "/")
+    deep = F.concat(F.slice(parts, 1, DEPTH - 1), F.array(rest))
+    pages = pages.withColumn("segments", F.when(F.size(parts) > DEPTH, deep).otherwise(parts))
     shapes = pages.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     found = templates(shapes)
