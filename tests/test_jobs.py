@@ -376,3 +376,61 @@ def test_ingest_numbers_records_in_landing_order(spark, small_dir):
     got = {(r["file_name"], r["line_no"]): r for r in files.ingest_corpus_files(spark, small_dir).collect()}
     assert {k: got[k]["doc_id"] for k in got} == {k: i for i, k in enumerate(order)}
     assert all(r["label"] == (1 if r["raw_label"] in ("spam", "Spam", "1") else 0) for r in got.values())
+
+
+def _py_model(messages, min_frequency):
+    """Vocabulary by first appearance, and counts and log likelihoods by (class, id)."""
+    rows = sorted((m["msg_id"], m["raw_label"] in ("spam", "Spam", "1"), _py_tokens(m["text"])) for m in messages if m["dataset"] == "train")
+    frequency = Counter(t for _, _, tokens in rows for t in tokens)
+    vocabulary = {}
+    for _, _, tokens in rows:
+        for t in tokens:
+            if frequency[t] >= min_frequency:
+                vocabulary.setdefault(t, len(vocabulary))
+    counts = Counter((int(spam), vocabulary[t]) for _, spam, tokens in rows for t in tokens if t in vocabulary)
+    total = {c: sum(n for (k, _), n in counts.items() if k == c) + len(vocabulary) for c in (0, 1)}
+    return vocabulary, counts, {(c, i): math.log((counts[c, i] + 1) / total[c]) for c in (0, 1) for i in vocabulary.values()}
+
+
+def test_training_writes_vocabulary_and_both_feature_sets(spark, small_dir, messages, scratch):
+    spam.train_and_evaluate(spark, small_dir, scratch)
+    vocabulary, _, _ = _py_model(messages, 3)
+
+    def written(name, schema):
+        read = spark.read.option("header", name == "vocabulary").schema(schema).csv(os.path.join(scratch, name))
+        return sorted(tuple(r) for r in read.where(f"{schema.split()[0]} <> 'vectorIndex'").collect())
+
+    assert written("vocabulary", "word string, index bigint") == sorted(vocabulary.items())
+    for side in ("train", "test"):
+        docs = sorted((m["msg_id"], m["text"]) for m in messages if m["dataset"] == side)
+        want = [(str(i), vocabulary[t], n) for i, (_, text) in enumerate(docs) for t, n in Counter(_py_tokens(text)).items() if t in vocabulary]
+        assert written(f"features-{side}", "id string, key bigint, value bigint") == sorted(want)
+
+
+def test_comparisons_equal_brute_force(spark, small_dir, messages):
+    reports = [{r["positive_class"]: r for r in spam.train_and_evaluate(spark, small_dir, min_frequency=mf).collect()} for mf in (3, 5)]
+    metrics = {(r["positive_class"], r["metric"]): (r["value_a"], r["value_b"], r["equal"]) for r in spam.compare_metrics(spark, small_dir).collect()}
+    assert metrics == {(c, m): (a[m], reports[1][c][m], a[m] == reports[1][c][m]) for c, a in reports[0].items() for m in ("accuracy", "precision", "recall", "f1")}
+    a, b = _py_model(messages, 3), _py_model(messages, 5)
+    got = {r["component"]: (r["n_compared"], r["n_mismatched"]) for r in spam.compare_models(spark, small_dir).collect()}
+    want = {"class_counts": (2, 0), "priors": (2, 0), "metrics": (len(metrics), sum(not equal for *_, equal in metrics.values()))}
+    for name, x, y in zip(("vocabulary", "feature_counts", "likelihoods"), a, b, strict=True):
+        keys = set(x) | set(y)
+        same = [k for k in keys if k in x and k in y and abs(x[k] - y[k]) < 1e-12]
+        want[name] = len(keys), len(keys) - len(same)
+    assert got == want
+
+
+def test_input_topics_are_the_best_scoring_ones(spark, small_dir, messages):
+    got = {r["msg_id"]: (r["topic"], r["score"]) for r in topics.label_input_topics(spark, small_dir).collect()}
+    train = [(m["topic"], _py_tokens(m["text"])) for m in messages if m["dataset"] == "train" and m["topic"]]
+    frequency, docs = Counter(t for _, tokens in train for t in tokens), Counter(topic for topic, _ in train)
+    known = {t for t, n in frequency.items() if n >= 3}
+    counts = {topic: Counter(t for k, tokens in train for t in tokens if k == topic and t in known) for topic in docs}
+    for m in messages:
+        if m["dataset"] == "input":
+            words = [t for t in _py_tokens(m["text"]) if t in known]
+            scores = {c: math.log(n / len(train)) + sum(math.log((counts[c][t] + 1) / (counts[c].total() + len(known))) for t in words) for c, n in docs.items()}
+            best = max(scores.values())
+            topic = min(c for c, s in scores.items() if s >= best - 1e-11 * max(1, abs(best)))
+            assert got[m["msg_id"]] == (topic, pytest.approx(scores[topic]))
