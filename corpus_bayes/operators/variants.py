@@ -125,11 +125,16 @@ class VariantModels:
         for df in self._persisted:
             df.unpersist()
 
-    def predictions(self, docs: DataFrame, id_col: str = "msg_id", label_col: str = "label", tokens_col: str = "tokens") -> DataFrame:
-        """``(variant, id, label, prediction)`` for test messages carrying a
-        ``variant`` column (a message may appear under several variants)."""
+    def predictions(
+        self, docs: DataFrame, id_col: str = "msg_id", label_col: str = "label", tokens_col: str = "tokens", keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """``(variant, id, label, *keep, prediction, margin)`` for test messages
+        carrying a ``variant`` column (a message may appear under several variants).
+
+        ``margin`` is how far the prediction's score lies above the label's, NULL where
+        the variant does not know the label."""
         k = len(self.labels)
-        keys = ["variant", id_col, label_col]
+        keys = ["variant", id_col, label_col, *keep]
         exploded = docs.select(*keys, F.explode_outer(tokens_col).alias("word"))
         weights = self.weights
         if self.weight_bytes <= WEIGHT_BROADCAST_BYTES:
@@ -142,7 +147,9 @@ class VariantModels:
             *keys,
             *[(F.col(f"_prior_{i}") + F.coalesce(F.col(f"_s_{i}"), F.lit(0.0))).alias(f"score_{i}") for i in range(k)],
         )
-        return scored.select(*keys, self._prediction([F.col(f"score_{i}") for i in range(k)]).alias("prediction"))
+        found = scored.withColumn("prediction", self._prediction([F.col(f"score_{i}") for i in range(k)]))
+        score = F.create_map(*[x for i, lb in enumerate(self.labels) for x in (F.lit(lb), F.col(f"score_{i}"))])
+        return found.select(*keys, "prediction", (score[F.col("prediction")] - score[F.col(label_col)]).alias("margin"))
 
     def _prediction(self, scores: list[Column]) -> Column:
         """The lowest class within the tie margin of the best; a class absent

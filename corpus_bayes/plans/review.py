@@ -3,8 +3,6 @@ how sure the model should be before it flags one."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus_bayes.operators.corpus import hash_fold
 from corpus_bayes.operators.evaluation import safe_ratio
 from corpus_bayes.operators.features import word_counts_per_doc
-from corpus_bayes.operators.model import train
+from corpus_bayes.operators.variants import VariantModels, band_counts, variant_table
 from corpus_bayes.plans.common import INPUT, SQL_SPAM_SCORES, TEST, TRAIN, labelled_docs, small_result, spam_model, token_docs
 
 
@@ -81,25 +79,22 @@ def suspect_labels(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Data
     """Training messages whose label contradicts a model that never saw them, as
     a written review list: the larger the margin, the likelier a wrong label.
 
-    Folds are those of cross-validation. The margin is NULL where the model does
-    not know the label's class."""
-    docs = labelled_docs(spark, data_dir, [TRAIN], ["raw_label"]).withColumn("fold", hash_fold("msg_id", n_folds, 42))
+    Folds are those of cross-validation, and so are the models: all are trained and
+    applied in one plan. The margin is NULL where the model does not know the label's
+    class."""
+    docs = labelled_docs(spark, data_dir, [TRAIN], ["raw_label"]).withColumn("band", hash_fold("msg_id", n_folds, 42))
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    models, lists = [], []
-    for fold in range(n_folds):
-        others = docs.where(F.col("fold") != fold)
-        if others.isEmpty():
-            continue
-        model = train(others)
-        scored = model.predict(docs.where(F.col("fold") == fold), keep=["fold", "raw_label", "label"], keep_scores=True)
-        score = F.create_map(*[x for i, c in enumerate(model.classes) for x in (F.lit(c.label), F.col(f"score_{i}"))])
-        margin = score[F.col("prediction")] - score[F.col("label")]
-        lists.append(scored.where("prediction <> label").select("msg_id", F.col("fold").cast("int"), "raw_label", "label", "prediction", margin.alias("margin")))
-        models.append(model)
-    if not lists:
+    others = [(band, fold) for fold in range(n_folds) for band in range(n_folds) if band != fold]
+    models = VariantModels(
+        band_counts(docs),
+        variant_table(spark, others, "band int, variant int"),
+        variant_table(spark, [(fold, 3, 1.0) for fold in range(n_folds)], "variant int, min_frequency int, alpha double"),
+    )
+    if not models.labels:
         docs.unpersist()
         return spark.createDataFrame([], "msg_id bigint, fold int, raw_label string, label int, prediction int, margin double")
-    return small_result(reduce(DataFrame.unionAll, lists), *models, docs)
+    found = models.predictions(docs.withColumn("variant", F.col("band")), keep=["raw_label"]).where("prediction <> label")
+    return small_result(found.select("msg_id", F.col("variant").alias("fold"), "raw_label", "label", "prediction", "margin"), models, docs)
 
 
 # Reference SQL (DuckDB) for the jobs above.
