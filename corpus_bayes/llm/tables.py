@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
     steps neither repeat it nor depend on the executors that made it."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # texts and token ids take a third less than by default
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
