@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_bayes.plans import corpus, spam, sketches
+from corpus_bayes.plans import common, corpus, spam, sketches
 
 
 @pytest.mark.parametrize("job", [corpus.term_counts_job, corpus.vectorize_corpus, corpus.flatten_vectors, corpus.word_frequency_job, spam.score_classes, sketches.approx_word_frequency])
@@ -12,3 +12,13 @@ def test_texts_are_not_cut_below_the_shuffle(spark, small_dir, job):
     below = own[own.index("RepartitionByExpression") :]
     assert "regexp_extract_all" in own and "regexp_extract_all" not in below
     assert own.count("RepartitionByExpression") == 1
+
+
+def test_more_texts_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    """A task counts the words of its whole partition, so partitions must not grow."""
+    rows = common.unique_messages(spark, small_dir).collect()
+    monkeypatch.setattr(common, "TEXT_BYTES_PER_TASK", 2000)
+    dealt = common.unique_messages(spark, small_dir)
+    assert dealt.rdd.getNumPartitions() == common.text_partitions(spark, small_dir) > 8
+    assert sorted(dealt.collect()) == sorted(rows)
+    assert common.unique_messages(spark, small_dir, ["dataset"]).rdd.getNumPartitions() <= 8  # no text
