@@ -14,11 +14,13 @@ def test_texts_are_not_cut_below_the_shuffle(spark, small_dir, job):
     assert own.count("RepartitionByExpression") == 1
 
 
-def test_more_texts_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+def test_more_texts_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
     """A task counts the words of its whole partition, so partitions must not grow."""
-    rows = common.unique_messages(spark, small_dir).collect()
-    monkeypatch.setattr(common, "TEXT_BYTES_PER_TASK", 2000)
-    dealt = common.unique_messages(spark, small_dir)
-    assert dealt.rdd.getNumPartitions() == common.text_partitions(spark, small_dir) > 8
-    assert sorted(dealt.collect()) == sorted(rows)
-    assert common.unique_messages(spark, small_dir, ["dataset"]).rdd.getNumPartitions() <= 8  # no text
+    rows = [(i, "train", "spam", f"made up text {i}") for i in range(500)]
+    table = spark.createDataFrame(rows + rows[:50], "msg_id long, dataset string, raw_label string, text string")
+    table.write.parquet(f"{scratch}/messages.parquet")
+    monkeypatch.setattr(common, "TEXT_BYTES_PER_TASK", 500)
+    dealt = common.unique_messages(spark, scratch)
+    assert dealt.rdd.getNumPartitions() == common.text_partitions(spark, scratch) > 8
+    assert sorted(map(tuple, dealt.collect())) == rows
+    assert common.unique_messages(spark, scratch, ["dataset"]).rdd.getNumPartitions() <= 8  # no text
